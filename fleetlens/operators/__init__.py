@@ -6,6 +6,8 @@ from fleetlens.operators.tables import (
     entity_days,
     forward_fill,
     latest_versions,
+    live_documents,
+    merge_batch,
     merge_on,
     recent_rows,
     rolling_distinct_count,
@@ -19,6 +21,8 @@ __all__ = [
     "entity_days",
     "forward_fill",
     "latest_versions",
+    "live_documents",
+    "merge_batch",
     "merge_on",
     "recent_rows",
     "rolling_distinct_count",

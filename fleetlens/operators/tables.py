@@ -154,6 +154,22 @@ def current_documents(records: DataFrame, key: str = "document_id") -> DataFrame
     return latest_versions(records, key).where(F.col("operation") != F.lit("delete"))
 
 
+def merge_batch(state: DataFrame, batch: DataFrame, key: str = "document_id") -> DataFrame:
+    """Apply a batch of change records to a stored state, newest record per key.
+
+    The state keeps each key's newest record, deletes included, so a delete
+    stays a delete when an older record arrives or a batch is applied
+    again: merging is idempotent and order-insensitive within the newest
+    timestamp. Read it through ``live_documents``.
+    """
+    return latest_versions(state.unionByName(batch.select(*state.columns)), key)
+
+
+def live_documents(state: DataFrame) -> DataFrame:
+    """The documents of a merged state that are not deleted."""
+    return state.where(F.col("operation") != F.lit("delete"))
+
+
 def recent_rows(
     records: DataFrame,
     days: int,

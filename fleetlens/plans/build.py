@@ -21,7 +21,7 @@ from fleetlens.config import RunConfig, configure_session
 from fleetlens.operators.tables import recent_rows
 from fleetlens.plans import dimensions, facts, intermediate, marts
 from fleetlens.plans.staging import ENTITIES, select_entity_rows, stage, stage_fx_quotes
-from fleetlens.sources import read_fx_quotes, read_raw, sla_targets, write_table
+from fleetlens.sources import new_run_dir, read_fx_quotes, read_raw, sla_targets, write_table
 
 # Staged table name for each entity.
 STAGED_TABLES = {
@@ -77,6 +77,10 @@ MART_TABLES = (
 VIEW_MARTS = ("rentals_explorer", "tickets_explorer", "incidents_explorer")
 STAGED_VIEWS = (*STAGED_TABLES, "stage_fx_rates")
 STORED_TABLES = (*INTERMEDIATE_TABLES, *DIMENSION_TABLES, *FACT_TABLES, *MART_TABLES)
+# Tables that many others read. A single query writes these once to its run
+# folder and reads them back, instead of re-parsing the raw payloads for
+# every consumer.
+HUB_TABLES = ("rental_base", "rentals_fact", "user_daily_metrics")
 
 _BUILDERS: dict[str, Callable[[Build], DataFrame]] = {}
 
@@ -98,10 +102,14 @@ class Build:
         raw_dir: str,
         config: RunConfig | None = None,
         store_dir: str | None = None,
+        store: tuple[str, ...] | None = None,
     ):
         self.spark = configure_session(spark)
         self.raw_dir = raw_dir
         self.config = config or RunConfig()
+        self.store = STORED_TABLES if store is None else tuple(store)
+        if store_dir is None and store:
+            store_dir = new_run_dir(self.spark, "fleetlens-build")
         self.store_dir = store_dir
         self._tables: dict[str, DataFrame] = {}
 
@@ -116,7 +124,7 @@ class Build:
                 df = _BUILDERS[name](self)
             else:
                 raise KeyError(f"unknown table: {name}")
-            if self.store_dir is not None and name in STORED_TABLES:
+            if self.store_dir is not None and name in self.store:
                 path = os.path.join(self.store_dir, name)
                 write_table(df, path)
                 df = self.spark.read.parquet(path)
