@@ -22,8 +22,9 @@ _INTEGER_TEXT = r"^[+-]?\d+$"
 _ISO_UTC_TEXT = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(\.\d+)?)Z$"
 # Calendar date written exactly as year-month-day.
 _ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-# Unicode white space at either end of a string.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property) at either end of a string.
+_WHITE_SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_OUTER_SPACE = f"^{_WHITE_SPACE}+|{_WHITE_SPACE}+$"
 
 
 def json_scalars(data: Column, keys: Sequence[str]) -> dict[str, Column]:
@@ -120,9 +121,14 @@ def to_eur(amount: Column, rate: Column) -> Column:
 
 
 def round_half_away(col: Column, places: int) -> Column:
-    """Round to ``places`` decimals, halves away from zero, on the scaled double."""
-    scale = float(10**places)
-    return F.round(col * F.lit(scale)) / F.lit(scale)
+    """Round to ``places`` decimals, halves away from zero.
+
+    The double is first snapped to nine decimals, which removes the noise
+    that summing in a different order (another partitioning) leaves in the
+    last bits, so a value such as 83.295 rounds the same way every run.
+    """
+    snapped = col.cast(T.DecimalType(38, 9))
+    return F.round(snapped, places).cast(T.DoubleType())
 
 
 def safe_divide(numerator: Column, denominator: Column) -> Column:

@@ -181,6 +181,11 @@ def rental_issues(spark: SparkSession, raw_dir: str) -> DataFrame:
 # -- dimensions --------------------------------------------------------------
 
 
+def dates_dim(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The reporting calendar: one row per day with calendar parts and names."""
+    return _stored(spark, raw_dir, "dates_dim")
+
+
 def cities_dim(spark: SparkSession, raw_dir: str) -> DataFrame:
     """City dimension with country name, ISO code and market."""
     return _stored(spark, raw_dir, "cities_dim")

@@ -330,7 +330,9 @@ def _incidents_daily(b: Build) -> DataFrame:
 @_builds("vehicle_utilization")
 def _vehicle_utilization(b: Build) -> DataFrame:
     c = b.config
-    return marts.vehicle_utilization(b.vehicles_dim, b.vehicle_daily_metrics, c.as_of, c.loaded_at)
+    return marts.vehicle_utilization(
+        b.vehicles_dim, b.vehicle_daily_metrics, c.calendar_start, c.as_of, c.loaded_at
+    )
 
 
 @_builds("rentals_explorer")

@@ -1,0 +1,2 @@
+-- check_expression: vehicle-days whose net revenue exceeds gross revenue.
+SELECT * FROM vehicle_utilization WHERE NOT (net_revenue <= gross_revenue)

@@ -1,0 +1,74 @@
+-- daily_kpis: company-wide daily KPIs with rolling net revenue and exact rolling distinct users.
+WITH days AS (
+    SELECT date FROM dates_dim WHERE date <= DATE '2025-06-30'
+),
+per_day AS (
+    SELECT
+        date,
+        count(DISTINCT user_id) AS active_users,
+        sum(rentals_count) AS total_rentals,
+        sum(gross_revenue) AS gross_revenue,
+        sum(net_revenue) AS net_revenue,
+        sum(discount_amount) AS discount_amount,
+        sum(refunded_amount) AS refunded_amount,
+        sum(rentals_with_refund) AS rentals_with_refund,
+        sum(total_rental_duration_min) AS total_rental_duration_min,
+        sum(total_rental_duration_hour) AS total_rental_duration_hour,
+        sum(total_distance_km) AS total_distance_km,
+        avg(avg_rating_value) AS avg_rating_value,
+        sum(five_star_rentals) AS five_star_rentals,
+        sum(one_star_rentals) AS one_star_rentals,
+        sum(ticket_count) AS ticket_count,
+        sum(rentals_with_ticket) AS rentals_with_ticket,
+        sum(rentals_with_ticket_escalation) AS rentals_with_ticket_escalation,
+        sum(incident_count) AS incident_count,
+        sum(critical_incident_count) AS critical_incident_count,
+        sum(rentals_with_incident) AS rentals_with_incident
+    FROM user_daily_metrics
+    GROUP BY date
+),
+filled AS (
+    SELECT
+        d.date,
+        COALESCE(p.active_users, 0) AS active_users,
+        COALESCE(p.total_rentals, 0) AS total_rentals,
+        COALESCE(p.gross_revenue, 0) AS gross_revenue,
+        COALESCE(p.net_revenue, 0) AS net_revenue,
+        COALESCE(p.discount_amount, 0) AS discount_amount,
+        COALESCE(p.refunded_amount, 0) AS refunded_amount,
+        COALESCE(p.rentals_with_refund, 0) AS rentals_with_refund,
+        COALESCE(p.total_rental_duration_min, 0) AS total_rental_duration_min,
+        COALESCE(p.total_rental_duration_hour, 0) AS total_rental_duration_hour,
+        COALESCE(p.total_distance_km, 0) AS total_distance_km,
+        p.avg_rating_value,
+        COALESCE(p.five_star_rentals, 0) AS five_star_rentals,
+        COALESCE(p.one_star_rentals, 0) AS one_star_rentals,
+        COALESCE(p.ticket_count, 0) AS ticket_count,
+        COALESCE(p.rentals_with_ticket, 0) AS rentals_with_ticket,
+        COALESCE(p.rentals_with_ticket_escalation, 0) AS rentals_with_ticket_escalation,
+        COALESCE(p.incident_count, 0) AS incident_count,
+        COALESCE(p.critical_incident_count, 0) AS critical_incident_count,
+        COALESCE(p.rentals_with_incident, 0) AS rentals_with_incident
+    FROM days AS d
+    LEFT JOIN per_day AS p ON d.date = p.date
+)
+SELECT
+    f.date,
+    f.active_users,
+    f.total_rentals,
+    f.total_rentals / NULLIF(f.active_users, 0) AS avg_rentals_per_user,
+    f.net_revenue / NULLIF(f.active_users, 0) AS avg_revenue_per_user,
+    f.net_revenue / NULLIF(f.total_rentals, 0) AS avg_revenue_per_rental,
+    f.gross_revenue, f.net_revenue, f.discount_amount, f.refunded_amount, f.rentals_with_refund,
+    f.total_rental_duration_min, f.total_rental_duration_hour, f.total_distance_km, f.avg_rating_value,
+    f.five_star_rentals, f.one_star_rentals, f.ticket_count, f.rentals_with_ticket,
+    f.rentals_with_ticket_escalation, f.incident_count, f.critical_incident_count, f.rentals_with_incident,
+    sum(f.net_revenue) OVER (ORDER BY f.date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_7d_net_revenue,
+    sum(f.net_revenue) OVER (ORDER BY f.date ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS rolling_28d_net_revenue,
+    (SELECT count(DISTINCT u.user_id) FROM user_daily_metrics AS u
+     WHERE u.date BETWEEN f.date - 6 AND f.date) AS rolling_7d_active_users,
+    (SELECT count(DISTINCT u.user_id) FROM user_daily_metrics AS u
+     WHERE u.date BETWEEN f.date - 27 AND f.date) AS rolling_28d_active_users,
+    current_timestamp AS loaded_at
+FROM filled AS f
+ORDER BY f.date

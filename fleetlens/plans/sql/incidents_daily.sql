@@ -1,0 +1,40 @@
+-- incidents_daily: daily incident measures by created and by resolved date.
+WITH spine AS (
+    SELECT t.date_type, d.date
+    FROM dates_dim AS d CROSS JOIN (VALUES ('created'), ('resolved')) AS t(date_type)
+    WHERE d.date <= DATE '2025-06-30'
+),
+roles AS (
+    SELECT 'created' AS date_type, CAST(created_at AS DATE) AS role_date, * FROM incidents_fact
+    UNION ALL
+    SELECT 'resolved' AS date_type, CAST(resolved_at AS DATE) AS role_date, * FROM incidents_fact
+    WHERE resolved_at IS NOT NULL
+),
+k AS (
+    SELECT
+        date_type, role_date AS date, incident_type, severity, police_report_filed,
+        count(incident_id) AS total_incidents,
+        count(*) FILTER (WHERE resolved_at IS NOT NULL) AS resolved_incidents,
+        count(*) FILTER (WHERE resolved_at IS NULL) AS open_incidents,
+        avg(resolution_time_hours) AS avg_resolution_time_hours,
+        sum(estimated_cost) AS total_estimated_cost,
+        count(DISTINCT rental_id) AS rentals_with_incidents
+    FROM roles
+    GROUP BY 1, 2, 3, 4, 5
+),
+daily_rentals AS (
+    SELECT created_date AS date, count(*) AS total_rentals FROM rentals_fact GROUP BY 1
+)
+SELECT
+    s.date_type, s.date, k.incident_type, k.severity, k.police_report_filed,
+    COALESCE(k.total_incidents, 0) AS total_incidents,
+    COALESCE(k.resolved_incidents, 0) AS resolved_incidents,
+    COALESCE(k.open_incidents, 0) AS open_incidents,
+    k.avg_resolution_time_hours,
+    k.total_estimated_cost,
+    COALESCE(k.rentals_with_incidents, 0) AS rentals_with_incidents,
+    COALESCE(dr.total_rentals, 0) AS total_rentals,
+    current_timestamp AS loaded_at
+FROM spine AS s
+LEFT JOIN k ON s.date_type = k.date_type AND s.date = k.date
+LEFT JOIN daily_rentals AS dr ON s.date = dr.date

@@ -1,0 +1,28 @@
+-- promotion_performance: each promotion's daily measures and payback over its active days.
+WITH promo_days AS (
+    SELECT p.promo_id, p.promo_code, p.discount_type, d.date
+    FROM promotions_dim AS p
+    JOIN dates_dim AS d
+        ON d.date >= p.start_date AND d.date <= COALESCE(p.end_date, DATE '2025-06-30')
+),
+daily AS (
+    SELECT
+        pd.promo_id, pd.promo_code, pd.discount_type, pd.date,
+        COALESCE(m.rentals_count, 0) AS rentals,
+        COALESCE(m.rental_revenue, 0) AS rental_revenue,
+        COALESCE(m.discount_amount, 0) AS discount_amount,
+        COALESCE(m.redemptions, 0) AS redemptions,
+        COALESCE(m.unique_users_redeemed, 0) AS unique_users_redeemed,
+        COALESCE(m.repeat_redemptions, 0) AS repeat_redemptions
+    FROM promo_days AS pd
+    LEFT JOIN promotion_daily_metrics AS m ON pd.promo_id = m.promo_id AND pd.date = m.date
+)
+SELECT
+    promo_id, promo_code, discount_type, date, rentals, rental_revenue, discount_amount, redemptions,
+    unique_users_redeemed, repeat_redemptions,
+    CAST(round(CAST((rental_revenue - discount_amount) / NULLIF(discount_amount, 0) AS DECIMAL(38, 9)), 3) AS DOUBLE) AS discount_payback_ratio,
+    CAST(round(CAST(
+        (sum(rental_revenue) OVER w - sum(discount_amount) OVER w) / NULLIF(sum(discount_amount) OVER w, 0) AS DECIMAL(38, 9)), 3) AS DOUBLE) AS rolling_7d_discount_payback_ratio,
+    current_timestamp AS loaded_at
+FROM daily
+WINDOW w AS (PARTITION BY promo_id ORDER BY date, promo_code, discount_type ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)

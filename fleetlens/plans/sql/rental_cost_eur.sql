@@ -1,0 +1,11 @@
+-- rental_cost_eur: each rental row's cost at its end date's euro rate.
+SELECT
+    r.rental_id,
+    r.currency,
+    CAST(r.end_time AS DATE) AS end_date,
+    r.rental_cost,
+    fx.rate,
+    CASE WHEN fx.rate IS NULL THEN r.rental_cost ELSE r.rental_cost * fx.rate END AS rental_cost_eur
+FROM rental_base AS r
+LEFT JOIN fx_daily_rates AS fx
+    ON CAST(r.end_time AS DATE) = fx.date AND r.currency = fx.from_currency

@@ -1,0 +1,50 @@
+-- rental_payments: per rental, payments, failures, refunds and discount in euros.
+WITH p AS (
+    SELECT
+        pay.rental_id,
+        sum(CASE WHEN pay.status = 'succeeded' THEN (CASE WHEN fx.rate IS NULL THEN pay.amount ELSE pay.amount * fx.rate END) ELSE 0 END) AS paid,
+        sum(CASE WHEN pay.status = 'failed' THEN (CASE WHEN fx.rate IS NULL THEN pay.amount ELSE pay.amount * fx.rate END) ELSE 0 END) AS failed,
+        sum(CASE WHEN pay.status = 'succeeded' AND pay.method = 'wallet' THEN (CASE WHEN fx.rate IS NULL THEN pay.amount ELSE pay.amount * fx.rate END) ELSE 0 END) AS wallet,
+        sum(CASE WHEN pay.status = 'succeeded' AND pay.method = 'card' THEN (CASE WHEN fx.rate IS NULL THEN pay.amount ELSE pay.amount * fx.rate END) ELSE 0 END) AS card
+    FROM stage_payments AS pay
+    LEFT JOIN rental_base AS r ON pay.rental_id = r.rental_id
+    LEFT JOIN fx_daily_rates AS fx ON CAST(r.end_time AS DATE) = fx.date AND pay.currency = fx.from_currency
+    GROUP BY pay.rental_id
+),
+f AS (
+    SELECT
+        pay.rental_id,
+        sum(CASE WHEN fx.rate IS NULL THEN rf.amount ELSE rf.amount * fx.rate END) AS refunded
+    FROM stage_refunds AS rf
+    INNER JOIN stage_payments AS pay ON rf.payment_id = pay.payment_id
+    LEFT JOIN rental_base AS r ON pay.rental_id = r.rental_id
+    LEFT JOIN fx_daily_rates AS fx ON CAST(r.end_time AS DATE) = fx.date AND pay.currency = fx.from_currency
+    GROUP BY pay.rental_id
+),
+d AS (
+    SELECT
+        r.rental_id,
+        CASE
+            WHEN fx.rate IS NULL THEN (CASE WHEN pr.discount_type = 'fixed' THEN pr.discount_amount WHEN pr.discount_type = 'percentage' THEN pr.discount_amount / 100.0 * r.rental_cost ELSE 0 END)
+            ELSE (CASE WHEN pr.discount_type = 'fixed' THEN pr.discount_amount WHEN pr.discount_type = 'percentage' THEN pr.discount_amount / 100.0 * r.rental_cost ELSE 0 END) * fx.rate
+        END AS discount
+    FROM rental_base AS r
+    INNER JOIN stage_promotions AS pr ON r.promo_id = pr.promo_id
+    LEFT JOIN fx_daily_rates AS fx ON CAST(r.end_time AS DATE) = fx.date AND r.currency = fx.from_currency
+    WHERE r.promo_id IS NOT NULL
+)
+SELECT
+    COALESCE(p.rental_id, d.rental_id, f.rental_id) AS rental_id,
+    CAST(round(CAST(COALESCE(p.paid, 0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS paid_amount,
+    CAST(round(CAST(COALESCE(f.refunded, 0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS refunded_amount,
+    CAST(round(CAST(COALESCE(p.failed, 0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS failed_amount,
+    CAST(round(CAST(COALESCE(p.wallet, 0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS wallet_paid_amount,
+    CAST(round(CAST(COALESCE(p.card, 0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS card_paid_amount,
+    CAST(round(CAST(COALESCE(d.discount, 0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS discount_amount,
+    CAST(round(CAST(COALESCE(p.paid, 0) + COALESCE(d.discount, 0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS gross_revenue,
+    CAST(round(CAST(COALESCE(p.paid, 0) - COALESCE(f.refunded, 0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS net_revenue,
+    COALESCE(f.refunded, 0) > 0 AS has_refund,
+    COALESCE(d.discount, 0) > 0 AS has_promotion
+FROM p
+FULL JOIN d ON p.rental_id = d.rental_id
+FULL JOIN f ON COALESCE(p.rental_id, d.rental_id) = f.rental_id

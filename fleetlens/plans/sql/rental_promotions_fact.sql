@@ -1,0 +1,10 @@
+-- rental_promotions_fact: every promotion with each rental that used it, or once alone.
+SELECT
+    p.promo_id, p.promo_code, p.discount_amount, p.discount_type, p.start_date, p.end_date, p.created_at,
+    r.rental_id, r.start_time, r.end_time, r.rental_cost, r.start_city, r.end_city,
+    (CASE WHEN p.discount_type = 'fixed' THEN p.discount_amount
+          WHEN p.discount_type = 'percentage' THEN p.discount_amount / 100.0 * r.rental_cost
+          ELSE 0 END) * COALESCE(fx.rate, 1.0) AS discount_amount_eur
+FROM stage_promotions AS p
+LEFT JOIN rental_base AS r ON p.promo_id = r.promo_id
+LEFT JOIN fx_daily_rates AS fx ON CAST(r.end_time AS DATE) = fx.date AND r.currency = fx.from_currency

@@ -1,0 +1,13 @@
+-- rental_ratings: per rating rental_id, mean score, count, least delay and star flags.
+SELECT
+    rt.rental_id,
+    max(r.user_id) AS user_id,
+    max(r.vehicle_id) AS vehicle_id,
+    avg(rt.score) AS avg_rating_value,
+    count(*) AS rating_count,
+    min(date_diff('hour', r.end_time, rt.created_at)) AS first_rating_delay_hours,
+    COALESCE(avg(rt.score) = 5, FALSE) AS is_5_star_rating,
+    COALESCE(avg(rt.score) = 1, FALSE) AS is_1_star_rating
+FROM stage_rental_ratings AS rt
+LEFT JOIN rental_base AS r ON rt.rental_id = r.rental_id
+GROUP BY rt.rental_id

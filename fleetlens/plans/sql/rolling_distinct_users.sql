@@ -1,0 +1,9 @@
+-- rolling_distinct_users: distinct users with completed rentals in each trailing 7-day window.
+SELECT
+    d.date,
+    CAST(7 AS BIGINT) AS n,
+    (SELECT count(DISTINCT u.user_id) FROM user_daily_metrics AS u
+     WHERE u.date BETWEEN d.date - 6 AND d.date) AS active_users
+FROM dates_dim AS d
+WHERE d.date <= DATE '2025-06-30'
+ORDER BY d.date

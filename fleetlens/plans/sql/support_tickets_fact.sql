@@ -1,0 +1,21 @@
+-- support_tickets_fact: tickets with response and resolution times and the SLA verdict.
+SELECT
+    t.ticket_id, t.rental_id, t.user_id, t.user_city_id, t.user_city, t.is_linked_to_rental,
+    t.category, t.subject, t.description, t.priority, t.status, t.channel, t.ticket_support_rating,
+    t.reopen_count, t.escalation_count, t.first_response_at, t.first_escalated_at, t.resolved_at,
+    date_diff('minute', t.ticket_created_at, t.first_response_at) AS first_response_time_minutes,
+    date_diff('hour', t.ticket_created_at, t.first_response_at) AS first_response_time_hours,
+    date_diff('minute', t.ticket_created_at, t.resolved_at) AS resolution_time_minutes,
+    date_diff('hour', t.ticket_created_at, t.resolved_at) AS resolution_time_hours,
+    s.target_hours AS sla_target_hours,
+    CASE
+        WHEN t.resolved_at IS NULL THEN FALSE
+        WHEN date_diff('hour', t.ticket_created_at, t.resolved_at) <= s.target_hours THEN TRUE
+        ELSE FALSE
+    END AS resolved_within_sla,
+    t.ticket_created_at,
+    t.ticket_updated_at
+FROM ticket_lifecycle AS t
+LEFT JOIN (
+    SELECT * FROM (VALUES ('critical', 4), ('high', 12), ('medium', 24), ('low', 72)) AS v(priority, target_hours)
+) AS s ON t.priority = s.priority

@@ -1,0 +1,27 @@
+-- user_daily_metrics: each user's completed rentals summed per end date.
+SELECT
+    user_id, user_city, user_country, user_market, user_tenure_days, user_tenure_days_group,
+    end_date AS date,
+    count(DISTINCT rental_id) AS rentals_count,
+    CAST(round(CAST(sum(net_revenue_eur) / NULLIF(count(DISTINCT rental_id), 0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS avg_revenue_per_rental,
+    sum(gross_revenue_eur) AS gross_revenue,
+    sum(net_revenue_eur) AS net_revenue,
+    sum(discount_amount_eur) AS discount_amount,
+    sum(refunded_amount_eur) AS refunded_amount,
+    count(DISTINCT CASE WHEN has_refund THEN rental_id END) AS rentals_with_refund,
+    sum(rental_duration_min) AS total_rental_duration_min,
+    sum(rental_duration_hour) AS total_rental_duration_hour,
+    sum(distance_km) AS total_distance_km,
+    avg(avg_rating_value) AS avg_rating_value,
+    sum(rating_count) AS rating_count,
+    count(DISTINCT CASE WHEN is_5_star_rating THEN rental_id END) AS five_star_rentals,
+    count(DISTINCT CASE WHEN is_1_star_rating THEN rental_id END) AS one_star_rentals,
+    sum(ticket_count) AS ticket_count,
+    count(DISTINCT CASE WHEN has_support_ticket THEN rental_id END) AS rentals_with_ticket,
+    count(DISTINCT CASE WHEN ticket_has_escalation THEN rental_id END) AS rentals_with_ticket_escalation,
+    sum(incident_count) AS incident_count,
+    sum(critical_incident_count) AS critical_incident_count,
+    count(DISTINCT CASE WHEN has_incident THEN rental_id END) AS rentals_with_incident
+FROM rentals_fact
+WHERE rental_status = 'completed'
+GROUP BY user_id, user_city, user_country, user_market, user_tenure_days, user_tenure_days_group, end_date

@@ -1,0 +1,23 @@
+-- user_lifecycle: every user classified from tenure, recency, frequency and net revenue.
+WITH agg AS (
+    SELECT
+        u.user_id, u.city_name AS user_city, u.country AS user_country, u.market AS user_market,
+        u.user_tenure_days, u.user_tenure_days_group,
+        date_diff('day', max(m.date), DATE '2025-06-30') AS recency_days,
+        COALESCE(sum(m.rentals_count), 0) AS frequency_total_rentals,
+        COALESCE(sum(m.net_revenue), 0) AS monetary_lifetime_net_revenue
+    FROM users_dim AS u
+    LEFT JOIN user_daily_metrics AS m ON u.user_id = m.user_id
+    GROUP BY 1, 2, 3, 4, 5, 6
+)
+SELECT
+    *,
+    CASE
+        WHEN user_tenure_days <= 30 THEN 'new'
+        WHEN frequency_total_rentals = 0 OR recency_days IS NULL THEN 'churned'
+        WHEN recency_days <= 30 THEN 'active'
+        WHEN recency_days <= 90 THEN 'at_risk'
+        ELSE 'churned'
+    END AS lifecycle_stage,
+    current_timestamp AS loaded_at
+FROM agg

@@ -1,0 +1,2 @@
+-- users_dim: a current copy of the enriched users.
+SELECT * FROM users_enriched

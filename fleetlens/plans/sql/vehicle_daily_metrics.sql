@@ -1,0 +1,17 @@
+-- vehicle_daily_metrics: each vehicle's completed rentals summed per end date.
+SELECT
+    vehicle_id, end_date AS date, model_id, fleet_id, vehicle_city, model_name, brand, energy_type,
+    vehicle_segment, vehicle_seats, fleet_name, company_type,
+    count(DISTINCT rental_id) AS rentals_count,
+    sum(rental_duration_min) AS total_rental_duration_min,
+    sum(rental_duration_hour) AS total_rental_duration_hour,
+    sum(distance_km) AS total_distance_km,
+    sum(gross_revenue_eur) AS gross_revenue,
+    sum(net_revenue_eur) AS net_revenue,
+    sum(incident_count) AS incident_count,
+    sum(critical_incident_count) AS critical_incident_count,
+    sum(ticket_count) AS ticket_count
+FROM rentals_fact
+WHERE rental_status = 'completed'
+GROUP BY vehicle_id, end_date, model_id, fleet_id, vehicle_city, model_name, brand, energy_type,
+    vehicle_segment, vehicle_seats, fleet_name, company_type

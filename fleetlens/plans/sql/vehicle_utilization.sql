@@ -1,0 +1,17 @@
+-- vehicle_utilization: a zero-filled row per vehicle and day since its creation.
+SELECT
+    v.vehicle_id, v.model_id, v.fleet_id, d.date, v.city_name AS vehicle_city, v.model_name, v.brand,
+    v.energy_type, v.vehicle_segment, v.vehicle_seats, v.fleet_name, v.company_type,
+    COALESCE(m.rentals_count, 0) AS rentals_count,
+    COALESCE(m.total_rental_duration_min, 0) AS total_rental_duration_min,
+    COALESCE(m.total_rental_duration_hour, 0) AS total_rental_duration_hour,
+    COALESCE(m.total_distance_km, 0) AS total_distance_km,
+    COALESCE(m.gross_revenue, 0) AS gross_revenue,
+    COALESCE(m.net_revenue, 0) AS net_revenue,
+    COALESCE(m.incident_count, 0) AS incident_count,
+    COALESCE(m.critical_incident_count, 0) AS critical_incident_count,
+    COALESCE(m.ticket_count, 0) AS ticket_count,
+    current_timestamp AS loaded_at
+FROM vehicles_dim AS v
+JOIN dates_dim AS d ON d.date >= v.created_date AND d.date <= DATE '2025-06-30'
+LEFT JOIN vehicle_daily_metrics AS m ON v.vehicle_id = m.vehicle_id AND d.date = m.date

@@ -1,0 +1,2 @@
+-- vehicles_dim: a current copy of the enriched vehicles.
+SELECT * FROM vehicles_enriched
