@@ -7,10 +7,11 @@ from fleetlens.functions.columns import (
     flag,
     instant_to_local,
     iso_to_local,
-    json_scalars,
+    parse_document,
     period_start,
     round_half_away,
     safe_divide,
+    scalar_text,
     to_bigint,
     to_boolean,
     to_date_strict,
@@ -26,10 +27,11 @@ __all__ = [
     "flag",
     "instant_to_local",
     "iso_to_local",
-    "json_scalars",
+    "parse_document",
     "period_start",
     "round_half_away",
     "safe_divide",
+    "scalar_text",
     "to_bigint",
     "to_boolean",
     "to_date_strict",

@@ -19,43 +19,52 @@ _NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # Whole numbers with optional sign.
 _INTEGER_TEXT = r"^[+-]?\d+$"
 # ISO-8601 UTC datetime: date, 'T', time, optional fraction, then 'Z'.
-_ISO_UTC_TEXT = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(\.\d+)?)Z$"
+_ISO_UTC_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
 # Calendar date written exactly as year-month-day.
 _ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-# Unicode white space (the White_Space property) at either end of a string.
-_WHITE_SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_OUTER_SPACE = f"^{_WHITE_SPACE}+|{_WHITE_SPACE}+$"
+# Unicode white space (the White_Space property): tab to carriage return,
+# space, next line, no-break space, ogham space mark, en quad to hair space,
+# line and paragraph separators, narrow no-break space, medium mathematical
+# space and ideographic space.
+WHITE_SPACE = "".join(
+    chr(c)
+    for c in (
+        *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+        0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+    )
+)
+
 
+def parse_document(data: Column, keys: Sequence[str]) -> Column:
+    """Parse a JSON document once into a struct of the named top-level members, as text.
+
+    Select it into its own column before reading its fields: the optimizer
+    keeps an expensive parse in its own projection, so the document is parsed
+    once per row rather than once per field.
+    """
+    return F.from_json(data, T.StructType([T.StructField(k, T.StringType()) for k in keys]))
 
-def json_scalars(data: Column, keys: Sequence[str]) -> dict[str, Column]:
-    """Text of top-level scalar members of a JSON document, by key.
 
-    The document is parsed once into a struct of strings. A missing key, a
-    JSON null, an object, an array or an unparsable document gives NULL; a
-    string gives its unescaped text and a number or boolean its literal.
-    Only values that look nested are parsed a second time (as a variant) to
+def scalar_text(document: Column, data: Column, key: str) -> Column:
+    """Text of one top-level scalar member of a parsed document.
+
+    A missing key, a JSON null, an object, an array or an unparsable document
+    gives NULL; a string gives its unescaped text and a number or boolean its
+    literal. Only values that look nested are parsed again (as a variant) to
     tell a real object or array from a string that merely starts with a
-    brace, so the common path costs one parse per row.
+    brace, so the common path costs nothing extra.
     """
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
-    parsed = F.from_json(data, schema)
-    out: dict[str, Column] = {}
-    for key in keys:
-        text = parsed.getField(key)
-        looks_nested = text.startswith(_NESTED_PREFIXES[0]) | text.startswith(_NESTED_PREFIXES[1])
-        value_type = F.schema_of_variant(
-            F.variant_get(F.try_parse_json(data), f"$.{key}", "variant")
-        )
-        is_string = value_type == F.lit("STRING")
-        out[key] = F.when(
-            looks_nested, F.when(is_string, text).otherwise(F.lit(None).cast("string"))
-        ).otherwise(text)
-    return out
+    text = document.getField(key)
+    looks_nested = text.startswith(_NESTED_PREFIXES[0]) | text.startswith(_NESTED_PREFIXES[1])
+    value_type = F.schema_of_variant(F.variant_get(F.try_parse_json(data), f"$.{key}", "variant"))
+    return F.when(
+        looks_nested, F.when(value_type == F.lit("STRING"), text)
+    ).otherwise(text)
 
 
 def clean_text(col: Column, lower: bool = True, empty_to_null: bool = True) -> Column:
     """Trim Unicode white space at both ends, optionally lowercase and null out ''."""
-    out = F.regexp_replace(col, _OUTER_SPACE, "")
+    out = F.btrim(col, F.lit(WHITE_SPACE))
     if lower:
         out = F.lower(out)
     if empty_to_null:
@@ -68,10 +77,10 @@ def iso_to_local(col: Column, timezone: str) -> Column:
 
     Anything else (offsets, bare dates, impossible dates, blanks) gives NULL.
     """
-    utc_text = F.concat_ws(
-        " ", F.regexp_extract(col, _ISO_UTC_TEXT, 1), F.regexp_extract(col, _ISO_UTC_TEXT, 2)
+    # Once the shape is checked, 'T' becomes a space and the final 'Z' goes.
+    utc_wall = F.when(
+        col.rlike(_ISO_UTC_TEXT), F.translate(col, "TZ", " ").try_cast(T.TimestampNTZType())
     )
-    utc_wall = F.when(col.rlike(_ISO_UTC_TEXT), utc_text.try_cast(T.TimestampNTZType()))
     return F.convert_timezone(F.lit("UTC"), F.lit(timezone), utc_wall)
 
 

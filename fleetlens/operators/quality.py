@@ -125,6 +125,82 @@ def _labels(check: Check) -> list[Column]:
     ]
 
 
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    """Union many same-shaped frames as a balanced tree.
+
+    Chaining hundreds of unions one by one re-analyses an ever deeper plan
+    at every step; pairing them keeps planning time near linear.
+    """
+    while len(parts) > 1:
+        paired = [a.union(b) for a, b in zip(parts[0::2], parts[1::2])]
+        if len(parts) % 2:
+            paired.append(parts[-1])
+        parts = paired
+    return parts[0]
+
+
+def _stacked(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One report row per check from a single row holding columns c0, c1, ..."""
+    rows = F.array(
+        *[F.struct(*_labels(c), F.col(f"c{i}").alias("violations")) for i, c in enumerate(checks)]
+    )
+    return counts.select(F.inline(rows))
+
+
+def _row_rules(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Not-null, accepted-value and expression checks of one table in one pass."""
+    counts = df.agg(
+        *[F.count_if(_row_rule_failure(c)).alias(f"c{i}") for i, c in enumerate(checks)]
+    )
+    return _stacked(counts, checks)
+
+
+def _uniqueness(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Unique and unique-together checks of one table in one grouping-sets pass.
+
+    Each check is one grouping set; ``grouping_id`` tells the sets apart.
+    A single value that repeats counts once, and for single-column checks a
+    NULL value never counts.
+    """
+    sets = [c.target.split(",") for c in checks]
+    columns = list(dict.fromkeys(col for cols in sets for col in cols))
+    position = {col: i for i, col in enumerate(columns)}
+    grouped = df.groupingSets([[F.col(c) for c in cols] for cols in sets], *columns).agg(
+        F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_gid")
+    )
+    conditions = []
+    for check, cols in zip(checks, sets):
+        gid = sum(1 << (len(columns) - 1 - position[c]) for c in columns if c not in cols)
+        cond = (F.col("_gid") == gid) & (F.col("_n") > 1)
+        if check.kind == UNIQUE:
+            cond = cond & F.col(cols[0]).isNotNull()
+        conditions.append(cond)
+    counts = grouped.agg(*[F.count_if(c).alias(f"c{i}") for i, c in enumerate(conditions)])
+    return _stacked(counts, checks)
+
+
+def _orphans(
+    children: Sequence[tuple[Check, DataFrame]], parent: DataFrame, key: str
+) -> DataFrame:
+    """Reference checks that share one parent key, with one anti join.
+
+    Child references of every check are tagged and unioned, so the parent
+    keys are read and shuffled once however many children point at them.
+    """
+    refs = _union_all(
+        [
+            df.select(F.lit(i).alias("_check"), F.col(c.target).cast("string").alias("_ref"))
+            for i, (c, df) in enumerate(children)
+        ]
+    ).where(F.col("_ref").isNotNull())
+    keys = parent.select(F.col(key).cast("string").alias("_key")).where(F.col("_key").isNotNull())
+    orphans = refs.join(keys, refs["_ref"] == keys["_key"], "left_anti")
+    counts = orphans.agg(
+        *[F.count_if(F.col("_check") == i).alias(f"c{i}") for i in range(len(children))]
+    )
+    return _stacked(counts, [c for c, _ in children])
+
+
 def audit(
     spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check]
 ) -> DataFrame:
@@ -133,41 +209,30 @@ def audit(
     Violations are failing rows for row rules and reference checks, and
     repeated values or combinations for uniqueness checks. Status is
     ``pass`` with no violations, else ``fail`` (severity error) or ``warn``.
+    Each table is scanned once for its row rules and once for its
+    uniqueness checks; each parent key is joined once.
     """
-    parts: list[DataFrame] = []
-    by_table: dict[str, list[Check]] = {}
+    row_rules: dict[str, list[Check]] = {}
+    uniqueness: dict[str, list[Check]] = {}
+    references_by_parent: dict[tuple[str, str], list[Check]] = {}
     for check in checks:
         if check.kind in (NOT_NULL, ACCEPTED_VALUES, EXPRESSION):
-            by_table.setdefault(check.table, []).append(check)
-    for table, row_checks in by_table.items():
-        counts = tables[table].agg(
-            *[F.count_if(_row_rule_failure(c)).alias(f"c{i}") for i, c in enumerate(row_checks)]
-        )
-        stacked = F.inline(
-            F.array(
-                *[
-                    F.struct(*_labels(c), F.col(f"c{i}").alias("violations"))
-                    for i, c in enumerate(row_checks)
-                ]
-            )
-        )
-        parts.append(counts.select(stacked))
-    for check in checks:
-        if check.kind == UNIQUE:
-            found = unique(tables[check.table], check.target)
-        elif check.kind == UNIQUE_TOGETHER:
-            found = unique_together(tables[check.table], check.target.split(","))
+            row_rules.setdefault(check.table, []).append(check)
+        elif check.kind in (UNIQUE, UNIQUE_TOGETHER):
+            uniqueness.setdefault(check.table, []).append(check)
         elif check.kind == REFERENCES:
-            parent, key = check.values
-            found = references(tables[check.table], check.target, tables[parent], key)
+            references_by_parent.setdefault(tuple(check.values), []).append(check)
         else:
-            continue
-        parts.append(found.agg(F.count(F.lit(1)).alias("violations")).select(*_labels(check), "violations"))
+            raise ValueError(check.kind)
+    parts = [_row_rules(tables[t], cs) for t, cs in row_rules.items()]
+    parts += [_uniqueness(tables[t], cs) for t, cs in uniqueness.items()]
+    parts += [
+        _orphans([(c, tables[c.table]) for c in cs], tables[parent], key)
+        for (parent, key), cs in references_by_parent.items()
+    ]
     if not parts:
         return spark.createDataFrame([], REPORT_SCHEMA.add("status", T.StringType()))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+    report = _union_all(parts)
     return report.withColumn(
         "status",
         F.when(F.col("violations") == 0, "pass")

@@ -77,10 +77,10 @@ MART_TABLES = (
 VIEW_MARTS = ("rentals_explorer", "tickets_explorer", "incidents_explorer")
 STAGED_VIEWS = (*STAGED_TABLES, "stage_fx_rates")
 STORED_TABLES = (*INTERMEDIATE_TABLES, *DIMENSION_TABLES, *FACT_TABLES, *MART_TABLES)
-# Tables that many others read. A single query writes these once to its run
-# folder and reads them back, instead of re-parsing the raw payloads for
-# every consumer.
-HUB_TABLES = ("rental_base", "rentals_fact", "user_daily_metrics")
+# Tables that several others read within one query. A single query writes
+# these once to its run folder and reads them back, instead of re-parsing the
+# raw payloads (or re-joining the rental fact) for every consumer.
+HUB_TABLES = ("rental_base", "user_daily_metrics")
 
 _BUILDERS: dict[str, Callable[[Build], DataFrame]] = {}
 

@@ -18,7 +18,8 @@ from fleetlens.functions import (
     clean_text,
     instant_to_local,
     iso_to_local,
-    json_scalars,
+    parse_document,
+    scalar_text,
     to_bigint,
     to_boolean,
     to_date_strict,
@@ -382,7 +383,10 @@ def stage(raw: DataFrame, entity: Entity, timezone: str) -> DataFrame:
     """
     rows = select_entity_rows(raw, entity)
     keys = list(dict.fromkeys(f.json_key for f in entity.fields if f.kind != CREATED_DATE))
-    texts = json_scalars(F.col("data"), keys)
+    parsed = rows.select(
+        parse_document(F.col("data"), keys).alias("_doc"), "data", "timestamp"
+    )
+    texts = {k: scalar_text(F.col("_doc"), F.col("data"), k) for k in keys}
     columns = []
     created_at = None
     for field in entity.fields:
@@ -394,7 +398,7 @@ def stage(raw: DataFrame, entity: Entity, timezone: str) -> DataFrame:
             created_at = col
         columns.append(col.alias(field.name))
     columns.append(instant_to_local(F.col("timestamp"), timezone).alias("ingestion_timestamp"))
-    return rows.select(*columns)
+    return parsed.select(*columns)
 
 
 def stage_fx_quotes(quotes: DataFrame) -> DataFrame:
