@@ -16,20 +16,34 @@ from pyspark.sql import functions as F
 from fleetlens.operators import quality
 from fleetlens.operators.tables import current_documents, recent_rows
 from fleetlens.plans import build as model
-from fleetlens.plans.build import HUB_TABLES, Build
+from fleetlens.plans.build import Build
 from fleetlens.plans.pipeline import development_config, run_build
 from fleetlens.sources import new_run_dir, publish_view, read_raw
 from fleetlens.streaming import read_staged, start_staging
 
 
-def _stored(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    b = Build(spark, raw_dir, store=(*HUB_TABLES, name))
+# Shared inputs worth storing once per job, by the jobs that read them more
+# than once: the rental base feeds payments (three times), ratings, issues
+# and the fact; the user-day metrics feed the KPI and user marts twice or
+# more. Jobs that read them once keep them in the lazy plan.
+RENTAL_HUB = ("rental_base",)
+USER_DAY_HUB = ("rental_base", "user_daily_metrics")
+
+
+def _stored(spark: SparkSession, raw_dir: str, name: str, hubs: tuple[str, ...] = ()) -> DataFrame:
+    """Build ``name`` (storing ``hubs`` on the way), write it, return the stored table."""
+    b = Build(spark, raw_dir, store=(*hubs, name))
     return b.table(name)
 
 
-def _published(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    b = Build(spark, raw_dir, store=HUB_TABLES)
-    return publish_view(b.table(name), name)
+def _lazy(spark: SparkSession, raw_dir: str, name: str, hubs: tuple[str, ...] = ()) -> DataFrame:
+    """Build ``name`` as a plan over the raw tables (and any stored ``hubs``)."""
+    return Build(spark, raw_dir, store=hubs).table(name)
+
+
+def _published(spark: SparkSession, raw_dir: str, name: str, hubs: tuple[str, ...] = ()) -> DataFrame:
+    """Build ``name`` and publish it as a session view without storing rows."""
+    return publish_view(_lazy(spark, raw_dir, name, hubs), name)
 
 
 # -- staging -----------------------------------------------------------------
@@ -155,12 +169,12 @@ def rental_base(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def rental_cost_eur(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each rental's cost in euros at its end date's forward-filled rate."""
-    return _stored(spark, raw_dir, "rental_cost_eur")
+    return _lazy(spark, raw_dir, "rental_cost_eur")
 
 
 def rental_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per rental: paid, failed, refunded and discount in euros, gross and net."""
-    return _stored(spark, raw_dir, "rental_payments")
+    return _stored(spark, raw_dir, "rental_payments", RENTAL_HUB)
 
 
 def rental_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -175,7 +189,7 @@ def ticket_lifecycle(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def rental_issues(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per rental: support tickets and incidents combined."""
-    return _stored(spark, raw_dir, "rental_issues")
+    return _stored(spark, raw_dir, "rental_issues", RENTAL_HUB)
 
 
 # -- dimensions --------------------------------------------------------------
@@ -211,7 +225,7 @@ def vehicles_dim(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def rentals_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Central rental fact: one wide row per rental with all context in euros."""
-    return _stored(spark, raw_dir, "rentals_fact")
+    return _lazy(spark, raw_dir, "rentals_fact", RENTAL_HUB)
 
 
 def support_tickets_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -231,17 +245,17 @@ def rental_promotions_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def user_daily_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each user's completed rentals summed per end date."""
-    return _stored(spark, raw_dir, "user_daily_metrics")
+    return _stored(spark, raw_dir, "user_daily_metrics", RENTAL_HUB)
 
 
 def vehicle_daily_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each vehicle's completed rentals summed per end date."""
-    return _stored(spark, raw_dir, "vehicle_daily_metrics")
+    return _stored(spark, raw_dir, "vehicle_daily_metrics", RENTAL_HUB)
 
 
 def promotion_daily_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each promotion's rentals, revenue, discounts and redemptions per day."""
-    return _stored(spark, raw_dir, "promotion_daily_metrics")
+    return _stored(spark, raw_dir, "promotion_daily_metrics", RENTAL_HUB)
 
 
 # -- marts -------------------------------------------------------------------
@@ -249,57 +263,57 @@ def promotion_daily_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def daily_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Company-wide daily rider KPIs with rolling revenue and distinct users."""
-    return _stored(spark, raw_dir, "daily_kpis").orderBy("date")
+    return _stored(spark, raw_dir, "daily_kpis", USER_DAY_HUB).orderBy("date")
 
 
 def users_360(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every user's lifetime profile."""
-    return _stored(spark, raw_dir, "users_360")
+    return _stored(spark, raw_dir, "users_360", USER_DAY_HUB)
 
 
 def user_lifecycle(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every user classified as new, active, at risk or churned."""
-    return _stored(spark, raw_dir, "user_lifecycle")
+    return _stored(spark, raw_dir, "user_lifecycle", RENTAL_HUB)
 
 
 def support_daily_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily support measures by created and by resolved date."""
-    return _stored(spark, raw_dir, "support_daily_kpis")
+    return _stored(spark, raw_dir, "support_daily_kpis", RENTAL_HUB)
 
 
 def promotion_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each promotion's daily measures and discount payback over its active days."""
-    return _stored(spark, raw_dir, "promotion_performance")
+    return _stored(spark, raw_dir, "promotion_performance", RENTAL_HUB)
 
 
 def incidents_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily incident measures by created and by resolved date."""
-    return _stored(spark, raw_dir, "incidents_daily")
+    return _stored(spark, raw_dir, "incidents_daily", RENTAL_HUB)
 
 
 def vehicle_utilization(spark: SparkSession, raw_dir: str) -> DataFrame:
     """A zero-filled row per vehicle and day since its creation."""
-    return _stored(spark, raw_dir, "vehicle_utilization")
+    return _stored(spark, raw_dir, "vehicle_utilization", RENTAL_HUB)
 
 
 def rentals_explorer(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Self-serve view of the rental fact, euro amounts under plain names."""
-    return _published(spark, raw_dir, "rentals_explorer")
+    return _published(spark, raw_dir, "rentals_explorer", RENTAL_HUB)
 
 
 def tickets_explorer(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Self-serve view of every ticket with its rental's context."""
-    return _published(spark, raw_dir, "tickets_explorer")
+    return _published(spark, raw_dir, "tickets_explorer", RENTAL_HUB)
 
 
 def incidents_explorer(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Self-serve view of every incident with its rental's context."""
-    return _published(spark, raw_dir, "incidents_explorer")
+    return _published(spark, raw_dir, "incidents_explorer", RENTAL_HUB)
 
 
 def rolling_distinct_users(spark: SparkSession, raw_dir: str, days: int = 7) -> DataFrame:
     """Exact distinct users with completed rentals per trailing ``days``-day window."""
-    b = Build(spark, raw_dir, store=HUB_TABLES)
+    b = Build(spark, raw_dir, store=RENTAL_HUB)
     return model.rolling_distinct_users(b, days)
 
 

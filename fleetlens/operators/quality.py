@@ -86,10 +86,11 @@ class Check:
     target: str
     values: tuple = ()
     severity: str = "error"
+    declared: str | None = None  # the target as declared, before run values were filled in
 
     @property
     def check_id(self) -> str:
-        return f"{self.table}:{self.kind}:{self.target}"
+        return f"{self.table}:{self.kind}:{self.declared or self.target}"
 
 
 REPORT_SCHEMA = T.StructType(
@@ -104,25 +105,33 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _row_rule_failure(check: Check) -> Column:
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
+def _row_rule_failure(check: Check) -> str:
+    """SQL condition that is true on a failing row (never NULL)."""
     if check.kind == NOT_NULL:
-        return F.col(check.target).isNull()
+        return f"{_ident(check.target)} IS NULL"
     if check.kind == ACCEPTED_VALUES:
-        c = F.col(check.target)
-        return c.isNotNull() & ~c.isin(list(check.values))
+        col = _ident(check.target)
+        values = ", ".join(_literal(v) for v in check.values)
+        return f"{col} IS NOT NULL AND {col} NOT IN ({values})"
     if check.kind == EXPRESSION:
-        return F.coalesce(~F.expr(check.target), F.lit(False))
+        return f"coalesce(NOT ({check.target}), false)"
     raise ValueError(check.kind)
 
 
-def _labels(check: Check) -> list[Column]:
-    return [
-        F.lit(check.check_id).alias("check_id"),
-        F.lit(check.table).alias("table_name"),
-        F.lit(check.kind).alias("check_kind"),
-        F.lit(check.target).alias("target"),
-        F.lit(check.severity).alias("severity"),
-    ]
+def _check_catalog(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    """The declared checks as a small table keyed by check id."""
+    rows = [(c.check_id, c.table, c.kind, c.declared or c.target, c.severity) for c in checks]
+    return spark.createDataFrame(rows, REPORT_SCHEMA[:5])
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -140,17 +149,15 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 
 
 def _stacked(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One report row per check from a single row holding columns c0, c1, ..."""
-    rows = F.array(
-        *[F.struct(*_labels(c), F.col(f"c{i}").alias("violations")) for i, c in enumerate(checks)]
-    )
-    return counts.select(F.inline(rows))
+    """(check_id, violations) rows from a single row holding columns c0, c1, ..."""
+    pairs = ", ".join(f"{_literal(c.check_id)}, c{i}" for i, c in enumerate(checks))
+    return counts.selectExpr(f"stack({len(checks)}, {pairs}) AS (check_id, violations)")
 
 
 def _row_rules(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Not-null, accepted-value and expression checks of one table in one pass."""
-    counts = df.agg(
-        *[F.count_if(_row_rule_failure(c)).alias(f"c{i}") for i, c in enumerate(checks)]
+    counts = df.selectExpr(
+        *[f"count_if({_row_rule_failure(c)}) AS c{i}" for i, c in enumerate(checks)]
     )
     return _stacked(counts, checks)
 
@@ -171,11 +178,11 @@ def _uniqueness(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     conditions = []
     for check, cols in zip(checks, sets):
         gid = sum(1 << (len(columns) - 1 - position[c]) for c in columns if c not in cols)
-        cond = (F.col("_gid") == gid) & (F.col("_n") > 1)
+        cond = f"_gid = {gid} AND _n > 1"
         if check.kind == UNIQUE:
-            cond = cond & F.col(cols[0]).isNotNull()
+            cond += f" AND {_ident(cols[0])} IS NOT NULL"
         conditions.append(cond)
-    counts = grouped.agg(*[F.count_if(c).alias(f"c{i}") for i, c in enumerate(conditions)])
+    counts = grouped.selectExpr(*[f"count_if({c}) AS c{i}" for i, c in enumerate(conditions)])
     return _stacked(counts, checks)
 
 
@@ -189,15 +196,13 @@ def _orphans(
     """
     refs = _union_all(
         [
-            df.select(F.lit(i).alias("_check"), F.col(c.target).cast("string").alias("_ref"))
+            df.selectExpr(f"{i} AS _check", f"CAST({_ident(c.target)} AS STRING) AS _ref")
             for i, (c, df) in enumerate(children)
         ]
-    ).where(F.col("_ref").isNotNull())
-    keys = parent.select(F.col(key).cast("string").alias("_key")).where(F.col("_key").isNotNull())
+    ).where("_ref IS NOT NULL")
+    keys = parent.selectExpr(f"CAST({_ident(key)} AS STRING) AS _key").where("_key IS NOT NULL")
     orphans = refs.join(keys, refs["_ref"] == keys["_key"], "left_anti")
-    counts = orphans.agg(
-        *[F.count_if(F.col("_check") == i).alias(f"c{i}") for i in range(len(children))]
-    )
+    counts = orphans.selectExpr(*[f"count_if(_check = {i}) AS c{i}" for i in range(len(children))])
     return _stacked(counts, [c for c, _ in children])
 
 
@@ -230,9 +235,13 @@ def audit(
         _orphans([(c, tables[c.table]) for c in cs], tables[parent], key)
         for (parent, key), cs in references_by_parent.items()
     ]
+    catalog = _check_catalog(spark, checks)
     if not parts:
-        return spark.createDataFrame([], REPORT_SCHEMA.add("status", T.StringType()))
-    report = _union_all(parts)
+        return catalog.withColumn("violations", F.lit(0).cast(T.LongType())).withColumn("status", F.lit("pass"))
+    # The catalog has one row per declared check, so it is bounded and broadcast.
+    report = F.broadcast(catalog).join(_union_all(parts), "check_id", "left").withColumn(
+        "violations", F.coalesce(F.col("violations"), F.lit(0)).cast(T.LongType())
+    )
     return report.withColumn(
         "status",
         F.when(F.col("violations") == 0, "pass")

@@ -13,6 +13,7 @@ not stored.
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,10 +78,6 @@ MART_TABLES = (
 VIEW_MARTS = ("rentals_explorer", "tickets_explorer", "incidents_explorer")
 STAGED_VIEWS = (*STAGED_TABLES, "stage_fx_rates")
 STORED_TABLES = (*INTERMEDIATE_TABLES, *DIMENSION_TABLES, *FACT_TABLES, *MART_TABLES)
-# Tables that several others read within one query. A single query writes
-# these once to its run folder and reads them back, instead of re-parsing the
-# raw payloads (or re-joining the rental fact) for every consumer.
-HUB_TABLES = ("rental_base", "user_daily_metrics")
 
 _BUILDERS: dict[str, Callable[[Build], DataFrame]] = {}
 
@@ -112,11 +109,26 @@ class Build:
             store_dir = new_run_dir(self.spark, "fleetlens-build")
         self.store_dir = store_dir
         self._tables: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
 
     # -- access -------------------------------------------------------------
 
     def table(self, name: str) -> DataFrame:
-        """The named table, built (and stored, if storing) on first use."""
+        """The named table, built (and stored, if storing) on first use.
+
+        Safe to call from several threads: each table is built and written
+        once, and a thread that needs a table another thread is building
+        waits for it.
+        """
+        if name in self._tables:
+            return self._tables[name]
+        with self._guard:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            return self._build(name)
+
+    def _build(self, name: str) -> DataFrame:
         if name not in self._tables:
             if name in STAGED_TABLES:
                 df = self._stage(STAGED_TABLES[name])

@@ -309,7 +309,7 @@ def bind(checks: list[Check], as_of: dt.date, now_local: dt.datetime) -> list[Ch
     for c in checks:
         if c.kind == EXPRESSION:
             target = c.target.format(as_of=as_of.isoformat(), now_local=now_local.strftime("%Y-%m-%d %H:%M:%S"))
-            c = Check(c.table, c.kind, target, c.values, c.severity)
+            c = Check(c.table, c.kind, target, c.values, c.severity, declared=c.target)
         out.append(c)
     return out
 
