@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import quality
-from fleetlens.operators.tables import current_documents, recent_rows
+from fleetlens.operators.tables import live_documents, merge_batch, recent_rows
 from fleetlens.plans import build as model
 from fleetlens.plans.build import Build
 from fleetlens.plans.pipeline import development_config, run_build
-from fleetlens.sources import new_run_dir, publish_view, read_raw
+from fleetlens.sources import new_run_dir, publish_view, read_raw, write_table
 from fleetlens.streaming import read_staged, start_staging
 
 
@@ -356,8 +356,18 @@ def dev_recent_rows(spark: SparkSession, raw_dir: str, table: str = "raw_rental"
 
 
 def latest_documents(spark: SparkSession, raw_dir: str, table: str = "raw_rental") -> DataFrame:
-    """The current version of each captured document (deleted ones removed)."""
-    return current_documents(read_raw(spark, raw_dir, table))
+    """The current version of each captured document (deleted ones removed).
+
+    The change records are merged as one batch into an empty current-state
+    table, which keeps each document's newest record (deletes included, so
+    later batches merge correctly) and is stored in a fresh run folder; the
+    live documents are read from it.
+    """
+    records = read_raw(spark, raw_dir, table)
+    state = merge_batch(records.limit(0), records)
+    path = f"{new_run_dir(spark, 'fleetlens-documents')}/{table}_state"
+    write_table(state, path)
+    return live_documents(spark.read.parquet(path))
 
 
 def incremental_staging(spark: SparkSession, raw_dir: str) -> DataFrame:
