@@ -54,6 +54,8 @@ UPSTREAM: dict[str, tuple[str, ...]] = {
     "promotion_performance": ("promotions_dim", "dates_dim", "promotion_daily_metrics"),
     "vehicle_utilization": ("vehicles_dim", "dates_dim", "vehicle_daily_metrics"),
     "rentals_explorer": ("rentals_fact",),
+    "tickets_explorer": ("support_tickets_fact", "rentals_fact"),
+    "incidents_explorer": ("incidents_fact", "rentals_fact"),
     "check_not_null": ("stage_rentals",),
     "check_unique": ("stage_rentals",),
     "check_accepted_values": ("stage_payments",),
