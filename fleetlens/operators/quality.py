@@ -193,16 +193,25 @@ def _orphans(
 
     Child references of every check are tagged and unioned, so the parent
     keys are read and shuffled once however many children point at them.
+    Each distinct reference is counted (map-side) before the anti join, so
+    a value held by a third of the rows is one row there.
     """
-    refs = _union_all(
-        [
-            df.selectExpr(f"{i} AS _check", f"CAST({_ident(c.target)} AS STRING) AS _ref")
-            for i, (c, df) in enumerate(children)
-        ]
-    ).where("_ref IS NOT NULL")
+    refs = (
+        _union_all(
+            [
+                df.selectExpr(f"{i} AS _check", f"CAST({_ident(c.target)} AS STRING) AS _ref")
+                for i, (c, df) in enumerate(children)
+            ]
+        )
+        .where("_ref IS NOT NULL")
+        .groupBy("_check", "_ref")
+        .count()
+    )
     keys = parent.selectExpr(f"CAST({_ident(key)} AS STRING) AS _key").where("_key IS NOT NULL")
     orphans = refs.join(keys, refs["_ref"] == keys["_key"], "left_anti")
-    counts = orphans.selectExpr(*[f"count_if(_check = {i}) AS c{i}" for i in range(len(children))])
+    counts = orphans.selectExpr(
+        *[f"coalesce(sum(CASE WHEN _check = {i} THEN `count` END), 0) AS c{i}" for i in range(len(children))]
+    )
     return _stacked(counts, [c for c, _ in children])
 
 
