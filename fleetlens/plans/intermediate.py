@@ -20,7 +20,7 @@ from fleetlens.functions import (
     round_half_away,
     to_eur,
 )
-from fleetlens.operators.tables import date_spine, forward_fill, merge_on
+from fleetlens.operators.tables import forward_fill, merge_on
 
 
 def city_geography(cities: DataFrame, countries: DataFrame, markets: DataFrame) -> DataFrame:
@@ -572,8 +572,3 @@ def rental_issues(
         "last_incident_reported_at",
         (incident_count > 0).alias("has_incident"),
     )
-
-
-def calendar(spark, start: dt.date, end_exclusive: dt.date) -> DataFrame:
-    """The calendar days of a run (helper for callers that only need dates)."""
-    return date_spine(spark, start, end_exclusive)
