@@ -229,7 +229,7 @@ def rentals_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def support_tickets_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Ticket fact with response/resolution times and service-target verdicts."""
+    """Ticket fact with response/resolution times and service-target outcomes."""
     return _stored(spark, raw_dir, "support_tickets_fact")
 
 

@@ -1,4 +1,4 @@
--- support_tickets_fact: tickets with response and resolution times and the SLA verdict.
+-- support_tickets_fact: tickets with response and resolution times and the SLA outcome.
 SELECT
     t.ticket_id, t.rental_id, t.user_id, t.user_city_id, t.user_city, t.is_linked_to_rental,
     t.category, t.subject, t.description, t.priority, t.status, t.channel, t.ticket_support_rating,
