@@ -41,6 +41,13 @@ def _lazy(spark: SparkSession, raw_dir: str, name: str, hubs: tuple[str, ...] =
     return Build(spark, raw_dir, store=hubs).table(name)
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh run folder and return the stored table."""
+    path = f"{new_run_dir(spark, 'fleetlens-check')}/{name}"
+    write_table(df, path)
+    return spark.read.parquet(path)
+
+
 def _published(spark: SparkSession, raw_dir: str, name: str, hubs: tuple[str, ...] = ()) -> DataFrame:
     """Build ``name`` and publish it as a session view without storing rows."""
     return publish_view(_lazy(spark, raw_dir, name, hubs), name)
@@ -395,33 +402,37 @@ def incremental_staging(spark: SparkSession, raw_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Staged rentals without a rental id."""
     b = Build(spark, raw_dir, store=())
-    return quality.not_null(b.stage_rentals, "rental_id")
+    return _written(spark, quality.not_null(b.stage_rentals, "rental_id"), "check_not_null")
 
 
 def check_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rental ids staged more than once, with their counts."""
     b = Build(spark, raw_dir, store=())
-    return quality.unique(b.stage_rentals, "rental_id")
+    return _written(spark, quality.unique(b.stage_rentals, "rental_id"), "check_unique")
 
 
 def check_accepted_values(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Payment currencies outside EUR, USD, CAD and GBP, with their counts."""
     b = Build(spark, raw_dir, store=())
-    return quality.accepted_values(b.stage_payments, "currency", ["EUR", "USD", "CAD", "GBP"])
+    found = quality.accepted_values(b.stage_payments, "currency", ["EUR", "USD", "CAD", "GBP"])
+    return _written(spark, found, "check_accepted_values")
 
 
 def check_references(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Refunds whose payment id matches no staged payment."""
     b = Build(spark, raw_dir, store=())
-    return quality.references(b.stage_refunds, "payment_id", b.stage_payments, "payment_id")
+    found = quality.references(b.stage_refunds, "payment_id", b.stage_payments, "payment_id")
+    return _written(spark, found, "check_references")
 
 
 def check_unique_together(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Exchange-rate quotes repeated for one date and currency pair."""
     b = Build(spark, raw_dir, store=())
-    return quality.unique_together(b.stage_fx_rates, ["date", "from_currency", "to_currency"])
+    found = quality.unique_together(b.stage_fx_rates, ["date", "from_currency", "to_currency"])
+    return _written(spark, found, "check_unique_together")
 
 
 def check_expression(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Vehicle-days whose net revenue exceeds gross revenue."""
-    return quality.holds(vehicle_utilization(spark, raw_dir), F.expr("net_revenue <= gross_revenue"))
+    found = quality.holds(vehicle_utilization(spark, raw_dir), F.expr("net_revenue <= gross_revenue"))
+    return _written(spark, found, "check_expression")
