@@ -1,13 +1,14 @@
 """One run's tables, composed in dependency order.
 
 ``Build`` names every table of the model and builds each from its inputs on
-first use. By default tables stay lazy, so a single query is one Catalyst
-plan from the raw scans to its result. Given a ``store_dir``, every stored
-layer (intermediate, dimension, fact, mart) is written there once and read
-back, which cuts lineage, lets later tables reuse it instead of recomputing
-it, and means a lost executor costs a re-read rather than a rebuild from the
-raw tables. Staging tables and the explorer views are published as views,
-not stored.
+first use. Without a ``store_dir`` or ``store`` list, tables stay lazy, so a
+single query is one Catalyst plan from the raw scans to its result. Tables
+named in ``store`` (all stored layers when only ``store_dir`` is given) are
+written to ``store_dir`` (a fresh folder below the session's shared folder
+when none is given) once and read back. That cuts lineage, lets later tables
+reuse them instead of recomputing them, and means a lost executor costs a
+re-read rather than a rebuild from the raw tables. Staging tables and the
+explorer views are never stored; they are published as views.
 """
 
 from __future__ import annotations
