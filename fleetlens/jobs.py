@@ -2,10 +2,12 @@
 
 ``raw_dir`` is the folder holding the raw change-record tables and the
 exchange-rate quotes (``<name>.parquet`` each). Each job builds what it needs
-from those inputs with the default run parameters, stores its result in a
-fresh folder below the session's shared folder, and returns it as a
-DataFrame. Staged tables and explorer views are published as session views
-instead of being stored.
+from those inputs with the default run parameters. Tables of the stored
+layers and the check results are written to a fresh folder below the
+session's shared folder and returned as stored tables. Staged tables and
+explorer views are published as session views, and the remaining results
+(the rental fact, euro costs, rolling users, recent change records) are
+returned as lazy plans.
 """
 
 from __future__ import annotations
