@@ -48,10 +48,13 @@ def configure_session(spark: SparkSession) -> SparkSession:
     Wall-clock arithmetic (truncation, casts between zoned and unzoned
     timestamps) is done in a UTC session, and adaptive execution is on so
     that joins whose build side turns out small at run time are broadcast,
-    skewed partitions are split and tiny shuffle partitions are coalesced.
+    skewed partitions are split (even where that costs an extra shuffle, as
+    one account can hold a large share of all rentals) and tiny shuffle
+    partitions are coalesced.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     return spark
