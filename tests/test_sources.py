@@ -37,5 +37,9 @@ def test_write_table_replaces_in_full_and_can_partition(spark):
 def test_run_folders_are_fresh_and_below_the_shared_folder(spark):
     first, second = new_run_dir(spark, "x"), new_run_dir(spark, "x")
     assert first != second
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
+    base = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     assert os.path.dirname(first).rstrip("/").endswith(os.path.basename(base.rstrip("/")))
