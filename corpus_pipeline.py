@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.llm.common import read_table, stored
 from fleetlens.llm.exact_dedup import drop_equal_texts
+from fleetlens.llm.jaccard_join import drop_near_duplicates
 from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.packing import pack_pieces
 from fleetlens.llm.quality_rules import drop_poor_documents
@@ -28,7 +29,7 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return docs
+    return drop_near_duplicates(docs)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -63,3 +63,8 @@ def running_total(df: DataFrame, key: str, order: list[str], size: str, name: st
     ranked = spread.join(starts, [key, "hash_range"])
     before = F.col("range_start") + F.coalesce(F.sum(size).over(within), F.lit(0))
     return ranked.withColumn(name, before).select(*df.columns, name)
+
+
+def small_side(df: DataFrame, row_bytes: int, limit: int = 32 << 20) -> DataFrame:
+    """Hint a stored table for broadcast if it is small; else leave it to a shuffle."""
+    return F.broadcast(df) if df.count() * row_bytes <= limit else df
