@@ -15,13 +15,13 @@ from pyspark.sql import types as T
 # A JSON object or array starts with one of these characters once serialised.
 _NESTED_PREFIXES = ("{", "[")
 # Decimal numbers with optional sign, fraction and exponent.
-_NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+_NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # Whole numbers with optional sign.
-_INTEGER_TEXT = r"^[+-]?\d+$"
+_INTEGER_TEXT = r"^[+-]?\d+\z"
 # ISO-8601 UTC datetime: date, 'T', time, optional fraction, then 'Z'.
-_ISO_UTC_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
+_ISO_UTC_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z\z"
 # Calendar date written exactly as year-month-day.
-_ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+_ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 # Unicode white space (the White_Space property): tab to carriage return,
 # space, next line, no-break space, ogham space mark, en quad to hair space,
 # line and paragraph separators, narrow no-break space, medium mathematical
@@ -40,9 +40,11 @@ def parse_document(data: Column, keys: Sequence[str]) -> Column:
 
     Select it into its own column before reading its fields: the optimizer
     keeps an expensive parse in its own projection, so the document is parsed
-    once per row rather than once per field.
+    once per row rather than once per field. Text after the document makes it
+    unparsable.
     """
-    return F.from_json(data, T.StructType([T.StructField(k, T.StringType()) for k in keys]))
+    whole = F.when(F.rtrim(data, F.lit(" \t\r\n")).endswith("}"), data)
+    return F.from_json(whole, T.StructType([T.StructField(k, T.StringType()) for k in keys]))
 
 
 def scalar_text(document: Column, data: Column, key: str) -> Column:
@@ -134,10 +136,11 @@ def round_half_away(col: Column, places: int) -> Column:
 
     The double is first snapped to nine decimals, which removes the noise
     that summing in a different order (another partitioning) leaves in the
-    last bits, so a value such as 83.295 rounds the same way every run.
+    last bits, so a value such as 83.295 rounds the same way every run. A
+    value too large for that has no decimals worth rounding and stays as it is.
     """
-    snapped = col.cast(T.DecimalType(38, 9))
-    return F.round(snapped, places).cast(T.DoubleType())
+    snapped = col.try_cast(T.DecimalType(38, 9))
+    return F.coalesce(F.round(snapped, places).cast(T.DoubleType()), col)
 
 
 def safe_divide(numerator: Column, denominator: Column) -> Column:

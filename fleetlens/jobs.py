@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import quality
 from fleetlens.operators.tables import live_documents, merge_batch, recent_rows
+from fleetlens.config import RunConfig
 from fleetlens.plans import build as model
 from fleetlens.plans.build import Build
+from fleetlens.plans.intermediate import rate_gaps
 from fleetlens.plans.pipeline import development_config, run_build
-from fleetlens.sources import new_run_dir, publish_view, read_raw, write_table
+from fleetlens.sources import new_run_dir, publish_view, read_fx_quotes, read_raw, write_table
 from fleetlens.streaming import read_staged, start_staging
 
 
@@ -326,28 +328,46 @@ def rolling_distinct_users(spark: SparkSession, raw_dir: str, days: int = 7) ->
     return model.rolling_distinct_users(b, days)
 
 
+def rolling_distinct_users_28(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exact distinct users with completed rentals per trailing 28-day window."""
+    return rolling_distinct_users(spark, raw_dir, 28)
+
+
+def fx_rate_gaps(spark: SparkSession, raw_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Days on which a currency's rate is missing or older than a week."""
+    config = config or RunConfig()
+    return rate_gaps(read_fx_quotes(spark, raw_dir), config.calendar_start, config.as_of)
+
+
 # -- whole runs ----------------------------------------------------------------
 
 
-def daily_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """The daily build over the whole raw tables; returns the daily KPI rows.
 
-    Every table is replaced in a fresh run folder below the session's shared
-    folder, views are published, and the audit report is stored beside them.
+    ``config`` sets the business date. Every table in ``out_dir`` is replaced
+    (by default a fresh folder below the session's shared one), views are
+    published, and the audit report is stored beside them.
     """
-    result = run_build(spark, raw_dir, new_run_dir(spark, "fleetlens-daily"))
+    result = run_build(spark, raw_dir, out_dir or new_run_dir(spark, "fleetlens-daily"), config or RunConfig())
     return result.table("daily_kpis").orderBy("date")
 
 
-def dev_window_build(spark: SparkSession, raw_dir: str) -> DataFrame:
+def dev_window_build(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """The development build: transactional sources keep their last 30 days."""
-    result = run_build(spark, raw_dir, new_run_dir(spark, "fleetlens-dev"), development_config())
+    result = run_build(spark, raw_dir, out_dir or new_run_dir(spark, "fleetlens-dev"), development_config(config))
     return result.table("daily_kpis").orderBy("date")
 
 
-def quality_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+def quality_audit(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Violation count, severity and status of every declared data check."""
-    result = run_build(spark, raw_dir, new_run_dir(spark, "fleetlens-audit"))
+    result = run_build(spark, raw_dir, out_dir or new_run_dir(spark, "fleetlens-audit"), config or RunConfig())
     return result.report
 
 
@@ -364,37 +384,34 @@ def dev_recent_rows(spark: SparkSession, raw_dir: str, table: str = "raw_rental"
     return recent_rows(raw, days, by=by)
 
 
-def latest_documents(spark: SparkSession, raw_dir: str, table: str = "raw_rental") -> DataFrame:
+def latest_documents(
+    spark: SparkSession, raw_dir: str, table: str = "raw_rental", previous: str | None = None, out: str | None = None
+) -> DataFrame:
     """The current version of each captured document (deleted ones removed).
 
-    The change records are merged as one batch into an empty current-state
-    table, which keeps each document's newest record (deletes included, so
-    later batches merge correctly) and is stored in a fresh run folder; the
-    live documents are read from it.
+    The change records are merged as one batch into the state stored at
+    ``previous``, or into an empty one. The new state keeps each document's
+    newest record (deletes included, so later batches merge correctly) and is
+    stored at ``out``, by default in a fresh folder; the live documents are
+    read from it.
     """
     records = read_raw(spark, raw_dir, table)
-    state = merge_batch(records.limit(0), records)
-    path = f"{new_run_dir(spark, 'fleetlens-documents')}/{table}_state"
-    write_table(state, path)
+    state = spark.read.parquet(previous) if previous else records.limit(0)
+    path = out or f"{new_run_dir(spark, 'fleetlens-documents')}/{table}_state"
+    write_table(merge_batch(state, records), path)
     return live_documents(spark.read.parquet(path))
 
 
-def incremental_staging(spark: SparkSession, raw_dir: str) -> DataFrame:
+def incremental_staging(spark: SparkSession, raw_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stage rental change records as a stream and return the staged table.
 
-    The stream processes every raw rental file that has arrived and stops;
-    rerunning it with the same folders resumes from its checkpoint.
+    The stream processes every file of the raw rental table that has arrived
+    and stops. A later call with the same ``run_dir`` stages new files only.
     """
-    run_dir = new_run_dir(spark, "fleetlens-stream")
-    query = start_staging(
-        spark,
-        raw_dir,
-        f"{run_dir}/stage_rentals",
-        f"{run_dir}/checkpoint",
-        entity="rental",
-        file_glob="raw_rental.parquet",
-    )
-    query.awaitTermination()
+    run_dir = run_dir or new_run_dir(spark, "fleetlens-stream")
+    # Written as a pattern, since a stream accepts a plain path for folders only.
+    source = f"{raw_dir}/{{raw_rental.parquet}}"
+    start_staging(spark, source, f"{run_dir}/stage_rentals", f"{run_dir}/checkpoint", entity="rental").awaitTermination()
     return read_staged(spark, f"{run_dir}/stage_rentals")
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from fleetlens.functions import (
     boundaries_between,
@@ -572,3 +573,22 @@ def rental_issues(
         "last_incident_reported_at",
         (incident_count > 0).alias("has_incident"),
     )
+
+
+def rate_gaps(quotes: DataFrame, first_day: dt.date, last_day: dt.date, max_age: int = 7) -> DataFrame:
+    """Days whose euro rate is missing or carried from a quote over ``max_age`` days old.
+
+    Each usable quote is paired with the next one, and only the days in between
+    that are too old are generated; days before the first usable quote have no
+    ``quote_date``. Quotes of 0 or NULL count as missing.
+    """
+    euro = quotes.where(F.col("from_currency") == "EUR")
+    usable = euro.where(F.col("rate") != 0).select("to_currency", F.col("date").alias("quote_date"))
+    none_yet = euro.select("to_currency", F.lit(None).cast("date").alias("quote_date"))
+    dated = usable.unionByName(none_yet).distinct()
+    following = F.lead("quote_date").over(Window.partitionBy("to_currency").orderBy(F.asc_nulls_first("quote_date")))
+    start = F.greatest(F.date_add("quote_date", max_age + 1), F.lit(first_day))
+    end = F.least(F.date_sub(following, 1), F.lit(last_day))
+    spans = dated.select("to_currency", "quote_date", start.alias("start"), end.alias("end")).where("start <= end")
+    days = spans.select(F.explode(F.sequence("start", "end")).alias("date"), F.col("to_currency").alias("from_currency"), "quote_date")
+    return days.withColumn("age_days", F.date_diff("date", "quote_date").cast("long"))

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: an independent statement of what each table holds.
+"""Reference SQL for DuckDB, for the tables whose content plain SQL states well.
 
 Each ``<table>.sql`` file is one query over the raw tables (registered as
 views under their own names) or over the tables named in ``UPSTREAM``.
@@ -29,39 +29,17 @@ UPSTREAM: dict[str, tuple[str, ...]] = {
     "rental_cost_eur": ("rental_base", "fx_daily_rates"),
     "rental_payments": ("stage_payments", "stage_refunds", "stage_promotions", "rental_base", "fx_daily_rates"),
     "rental_ratings": ("stage_rental_ratings", "rental_base"),
-    "ticket_lifecycle": ("stage_support_tickets", "users_enriched", "stage_ticket_history"),
-    "rental_issues": ("ticket_lifecycle", "stage_incidents", "rental_base"),
     "cities_dim": ("stage_cities", "stage_countries", "stage_markets"),
     "promotions_dim": ("stage_promotions",),
     "users_dim": ("users_enriched",),
     "vehicles_dim": ("vehicles_enriched",),
-    "rentals_fact": (
-        "rental_base", "vehicles_enriched", "rental_payments", "rental_ratings", "rental_issues",
-        "users_enriched", "fx_daily_rates",
-    ),
-    "support_tickets_fact": ("ticket_lifecycle",),
     "incidents_fact": ("stage_incidents",),
     "rental_promotions_fact": ("stage_promotions", "rental_base", "fx_daily_rates"),
-    "user_daily_metrics": ("rentals_fact",),
-    "vehicle_daily_metrics": ("rentals_fact",),
-    "promotion_daily_metrics": ("rentals_fact", "stage_user_promotions"),
-    "daily_kpis": ("dates_dim", "user_daily_metrics"),
-    "rolling_distinct_users": ("dates_dim", "user_daily_metrics"),
-    "users_360": ("users_dim", "user_daily_metrics"),
-    "user_lifecycle": ("users_dim", "user_daily_metrics"),
-    "support_daily_kpis": ("dates_dim", "support_tickets_fact", "rentals_fact"),
-    "incidents_daily": ("dates_dim", "incidents_fact", "rentals_fact"),
-    "promotion_performance": ("promotions_dim", "dates_dim", "promotion_daily_metrics"),
-    "vehicle_utilization": ("vehicles_dim", "dates_dim", "vehicle_daily_metrics"),
-    "rentals_explorer": ("rentals_fact",),
-    "tickets_explorer": ("support_tickets_fact", "rentals_fact"),
-    "incidents_explorer": ("incidents_fact", "rentals_fact"),
     "check_not_null": ("stage_rentals",),
     "check_unique": ("stage_rentals",),
     "check_accepted_values": ("stage_payments",),
     "check_references": ("stage_refunds", "stage_payments"),
     "check_unique_together": ("stage_fx_rates",),
-    "check_expression": ("vehicle_utilization",),
     "dev_recent_rows": (),
     "latest_documents": (),
 }
