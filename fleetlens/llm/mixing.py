@@ -58,8 +58,10 @@ def periodic_schedule(shares: list[int]) -> list[tuple[int, int, int, int, int]]
     return schedule
 
 
-def _schedule_rows(docs: DataFrame, weights: dict[str | None, float] | None, exponent: float, block_chars: int) -> DataFrame:
-    """Each row as ``row``, with its queue, block, release, deadline and slot."""
+def _schedule_rows(
+    docs: DataFrame, kept: list[str], weights: dict[str | None, float] | None, exponent: float, block_chars: int
+) -> DataFrame:
+    """The ``kept`` columns of each row as ``row``, with its queue, block, release, deadline and slot."""
     spark = docs.sparkSession
     size = F.coalesce(F.char_length("text"), F.lit(0)).cast("long") + 1
     largest = docs.groupBy("source").agg(F.sum(size).alias("chars"), F.count("*").alias("n")).cache()
@@ -79,7 +81,7 @@ def _schedule_rows(docs: DataFrame, weights: dict[str | None, float] | None, exp
         [(q, k, shares[q], r, d, s) for q, k, r, d, s in periodic_schedule(shares)],
         "queue int, turn long, share long, release long, deadline long, slot long",
     )
-    rows = docs.select(F.struct(*docs.columns).alias("row"), size.alias("size"))
+    rows = docs.select(F.struct(*kept).alias("row"), size.alias("size"))
     rows = rows.join(F.broadcast(queues), F.col("row.source").eqNullSafe(F.col("queue_source")), "left").select(
         "row",
         "size",
@@ -125,7 +127,7 @@ def schedule_sources(
     empty, and an empty table gives an empty result. Rows that repeat an id are
     placed one by one.
     """
-    placed = _schedule_rows(docs, weights, exponent, block_chars)
+    placed = _schedule_rows(docs, ["doc_id", "source"], weights, exponent, block_chars)
     return placed.select(
         "row.doc_id", "row.source", "queue", "block", "release", "deadline", "slot", F.col("chars_before").alias("place")
     )
@@ -137,7 +139,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     Each partition holds a stretch of the schedule, and so does each file that
     is written from it.
     """
-    placed = _schedule_rows(docs, weights, exponent, BLOCK_CHARS)
+    placed = _schedule_rows(docs, docs.columns, weights, exponent, BLOCK_CHARS)
     return placed.repartitionByRange("slot", "chars_before").sortWithinPartitions("slot", "chars_before").select("row.*")
 
 
