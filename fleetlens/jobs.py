@@ -2,9 +2,10 @@
 
 ``raw_dir`` is the folder holding the raw change-record tables and the
 exchange-rate quotes (``<name>.parquet`` each). Each job builds what it needs
-from those inputs with the default run parameters. Tables of the stored
-layers and the check results are written to a fresh folder below the
-session's shared folder and returned as stored tables. Staged tables and
+from those inputs. Jobs that store their table also take the run parameters
+(``config``, such as the run date) and a folder (``out_dir``) in which every
+run replaces the table; without one, each run writes to a fresh folder below
+the session's shared folder. Staged tables and
 explorer views are published as session views, and the remaining results
 (the rental fact, euro costs, rolling users, recent change records) are
 returned as lazy plans.
@@ -34,9 +35,16 @@ RENTAL_HUB = ("rental_base",)
 USER_DAY_HUB = ("rental_base", "user_daily_metrics")
 
 
-def _stored(spark: SparkSession, raw_dir: str, name: str, hubs: tuple[str, ...] = ()) -> DataFrame:
+def _stored(
+    spark: SparkSession,
+    raw_dir: str,
+    name: str,
+    hubs: tuple[str, ...] = (),
+    config: RunConfig | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
     """Build ``name`` (storing ``hubs`` on the way), write it, return the stored table."""
-    b = Build(spark, raw_dir, store=(*hubs, name))
+    b = Build(spark, raw_dir, config, store_dir=out_dir, store=(*hubs, name))
     return b.table(name)
 
 
@@ -158,24 +166,32 @@ def stage_fx_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
 # -- intermediate ------------------------------------------------------------
 
 
-def fx_daily_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
+def fx_daily_rates(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Daily euro rate per foreign currency, last weekly quote carried forward."""
-    return _stored(spark, raw_dir, "fx_daily_rates")
+    return _stored(spark, raw_dir, "fx_daily_rates", (), config, out_dir)
 
 
-def users_enriched(spark: SparkSession, raw_dir: str) -> DataFrame:
+def users_enriched(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Users with geography, tenure band and status flags."""
-    return _stored(spark, raw_dir, "users_enriched")
+    return _stored(spark, raw_dir, "users_enriched", (), config, out_dir)
 
 
-def vehicles_enriched(spark: SparkSession, raw_dir: str) -> DataFrame:
+def vehicles_enriched(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Vehicles with model, fleet and city attributes and an active flag."""
-    return _stored(spark, raw_dir, "vehicles_enriched")
+    return _stored(spark, raw_dir, "vehicles_enriched", (), config, out_dir)
 
 
-def rental_base(spark: SparkSession, raw_dir: str) -> DataFrame:
+def rental_base(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Rentals with reservation, package, geography, duration and currency."""
-    return _stored(spark, raw_dir, "rental_base")
+    return _stored(spark, raw_dir, "rental_base", (), config, out_dir)
 
 
 def rental_cost_eur(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -183,52 +199,70 @@ def rental_cost_eur(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _lazy(spark, raw_dir, "rental_cost_eur")
 
 
-def rental_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+def rental_payments(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Per rental: paid, failed, refunded and discount in euros, gross and net."""
-    return _stored(spark, raw_dir, "rental_payments", RENTAL_HUB)
+    return _stored(spark, raw_dir, "rental_payments", RENTAL_HUB, config, out_dir)
 
 
-def rental_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+def rental_ratings(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Per rated rental: mean score, count, first delay and star flags."""
-    return _stored(spark, raw_dir, "rental_ratings")
+    return _stored(spark, raw_dir, "rental_ratings", (), config, out_dir)
 
 
-def ticket_lifecycle(spark: SparkSession, raw_dir: str) -> DataFrame:
+def ticket_lifecycle(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Per ticket: reopens, escalations and first response/escalation/resolution."""
-    return _stored(spark, raw_dir, "ticket_lifecycle")
+    return _stored(spark, raw_dir, "ticket_lifecycle", (), config, out_dir)
 
 
-def rental_issues(spark: SparkSession, raw_dir: str) -> DataFrame:
+def rental_issues(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Per rental: support tickets and incidents combined."""
-    return _stored(spark, raw_dir, "rental_issues", RENTAL_HUB)
+    return _stored(spark, raw_dir, "rental_issues", RENTAL_HUB, config, out_dir)
 
 
 # -- dimensions --------------------------------------------------------------
 
 
-def dates_dim(spark: SparkSession, raw_dir: str) -> DataFrame:
+def dates_dim(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """The reporting calendar: one row per day with calendar parts and names."""
-    return _stored(spark, raw_dir, "dates_dim")
+    return _stored(spark, raw_dir, "dates_dim", (), config, out_dir)
 
 
-def cities_dim(spark: SparkSession, raw_dir: str) -> DataFrame:
+def cities_dim(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """City dimension with country name, ISO code and market."""
-    return _stored(spark, raw_dir, "cities_dim")
+    return _stored(spark, raw_dir, "cities_dim", (), config, out_dir)
 
 
-def promotions_dim(spark: SparkSession, raw_dir: str) -> DataFrame:
+def promotions_dim(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Promotion dimension: current copy of the staged promotions."""
-    return _stored(spark, raw_dir, "promotions_dim")
+    return _stored(spark, raw_dir, "promotions_dim", (), config, out_dir)
 
 
-def users_dim(spark: SparkSession, raw_dir: str) -> DataFrame:
+def users_dim(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """User dimension: current copy of the enriched users."""
-    return _stored(spark, raw_dir, "users_dim")
+    return _stored(spark, raw_dir, "users_dim", (), config, out_dir)
 
 
-def vehicles_dim(spark: SparkSession, raw_dir: str) -> DataFrame:
+def vehicles_dim(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Vehicle dimension: current copy of the enriched vehicles."""
-    return _stored(spark, raw_dir, "vehicles_dim")
+    return _stored(spark, raw_dir, "vehicles_dim", (), config, out_dir)
 
 
 # -- facts -------------------------------------------------------------------
@@ -239,72 +273,98 @@ def rentals_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _lazy(spark, raw_dir, "rentals_fact", RENTAL_HUB)
 
 
-def support_tickets_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+def support_tickets_fact(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Ticket fact with response/resolution times and service-target outcomes."""
-    return _stored(spark, raw_dir, "support_tickets_fact")
+    return _stored(spark, raw_dir, "support_tickets_fact", (), config, out_dir)
 
 
-def incidents_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+def incidents_fact(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Incident fact with status, type, severity, cost and hours to resolution."""
-    return _stored(spark, raw_dir, "incidents_fact")
+    return _stored(spark, raw_dir, "incidents_fact", (), config, out_dir)
 
 
-def rental_promotions_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+def rental_promotions_fact(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Every promotion with each rental that used it, discount in euros."""
-    return _stored(spark, raw_dir, "rental_promotions_fact")
+    return _stored(spark, raw_dir, "rental_promotions_fact", (), config, out_dir)
 
 
-def user_daily_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+def user_daily_metrics(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Each user's completed rentals summed per end date."""
-    return _stored(spark, raw_dir, "user_daily_metrics", RENTAL_HUB)
+    return _stored(spark, raw_dir, "user_daily_metrics", RENTAL_HUB, config, out_dir)
 
 
-def vehicle_daily_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+def vehicle_daily_metrics(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Each vehicle's completed rentals summed per end date."""
-    return _stored(spark, raw_dir, "vehicle_daily_metrics", RENTAL_HUB)
+    return _stored(spark, raw_dir, "vehicle_daily_metrics", RENTAL_HUB, config, out_dir)
 
 
-def promotion_daily_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+def promotion_daily_metrics(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Each promotion's rentals, revenue, discounts and redemptions per day."""
-    return _stored(spark, raw_dir, "promotion_daily_metrics", RENTAL_HUB)
+    return _stored(spark, raw_dir, "promotion_daily_metrics", RENTAL_HUB, config, out_dir)
 
 
 # -- marts -------------------------------------------------------------------
 
 
-def daily_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+def daily_kpis(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Company-wide daily rider KPIs with rolling revenue and distinct users."""
-    return _stored(spark, raw_dir, "daily_kpis", USER_DAY_HUB).orderBy("date")
+    return _stored(spark, raw_dir, "daily_kpis", USER_DAY_HUB, config, out_dir).orderBy("date")
 
 
-def users_360(spark: SparkSession, raw_dir: str) -> DataFrame:
+def users_360(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Every user's lifetime profile."""
-    return _stored(spark, raw_dir, "users_360", USER_DAY_HUB)
+    return _stored(spark, raw_dir, "users_360", USER_DAY_HUB, config, out_dir)
 
 
-def user_lifecycle(spark: SparkSession, raw_dir: str) -> DataFrame:
+def user_lifecycle(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Every user classified as new, active, at risk or churned."""
-    return _stored(spark, raw_dir, "user_lifecycle", RENTAL_HUB)
+    return _stored(spark, raw_dir, "user_lifecycle", RENTAL_HUB, config, out_dir)
 
 
-def support_daily_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+def support_daily_kpis(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Daily support measures by created and by resolved date."""
-    return _stored(spark, raw_dir, "support_daily_kpis", RENTAL_HUB)
+    return _stored(spark, raw_dir, "support_daily_kpis", RENTAL_HUB, config, out_dir)
 
 
-def promotion_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+def promotion_performance(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Each promotion's daily measures and discount payback over its active days."""
-    return _stored(spark, raw_dir, "promotion_performance", RENTAL_HUB)
+    return _stored(spark, raw_dir, "promotion_performance", RENTAL_HUB, config, out_dir)
 
 
-def incidents_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+def incidents_daily(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Daily incident measures by created and by resolved date."""
-    return _stored(spark, raw_dir, "incidents_daily", RENTAL_HUB)
+    return _stored(spark, raw_dir, "incidents_daily", RENTAL_HUB, config, out_dir)
 
 
-def vehicle_utilization(spark: SparkSession, raw_dir: str) -> DataFrame:
+def vehicle_utilization(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
     """A zero-filled row per vehicle and day since its creation."""
-    return _stored(spark, raw_dir, "vehicle_utilization", RENTAL_HUB)
+    return _stored(spark, raw_dir, "vehicle_utilization", RENTAL_HUB, config, out_dir)
 
 
 def rentals_explorer(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ checks are one grouped count each; reference checks are one anti join each.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -215,6 +216,14 @@ def _orphans(
     return _stacked(counts, [c for c, _ in children])
 
 
+def checked_columns(table: str, columns: Sequence[str], checks: Sequence[Check]) -> list[str]:
+    """Those of a table's columns that the checks read, as child or parent."""
+    used = [c.target for c in checks if c.table == table]
+    used += [c.values[1] for c in checks if c.kind == REFERENCES and c.values[0] == table]
+    words = set(re.findall(r"\w+", " ".join(used)))
+    return [c for c in columns if c in words]
+
+
 def audit(
     spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check]
 ) -> DataFrame:

@@ -60,6 +60,7 @@ INTERMEDIATE_TABLES = (
 DIMENSION_TABLES = ("dates_dim", "cities_dim", "promotions_dim", "users_dim", "vehicles_dim")
 FACT_TABLES = (
     "rentals_fact",
+    "rental_totals",
     "support_tickets_fact",
     "incidents_fact",
     "rental_promotions_fact",
@@ -265,6 +266,19 @@ def _rentals_fact(b: Build) -> DataFrame:
     )
 
 
+@_builds("rental_totals")
+def _rental_totals(b: Build) -> DataFrame:
+    return facts.rental_totals(
+        b.rental_base,
+        b.vehicles_enriched,
+        b.rental_payments,
+        b.rental_ratings,
+        b.rental_issues,
+        b.users_enriched,
+        b.fx_daily_rates,
+    )
+
+
 @_builds("support_tickets_fact")
 def _support_tickets_fact(b: Build) -> DataFrame:
     return facts.support_tickets_fact(b.ticket_lifecycle, sla_targets(b.spark))
@@ -282,17 +296,17 @@ def _rental_promotions_fact(b: Build) -> DataFrame:
 
 @_builds("user_daily_metrics")
 def _user_daily_metrics(b: Build) -> DataFrame:
-    return facts.user_daily_metrics(b.rentals_fact)
+    return facts.user_daily_metrics(b.rental_totals)
 
 
 @_builds("vehicle_daily_metrics")
 def _vehicle_daily_metrics(b: Build) -> DataFrame:
-    return facts.vehicle_daily_metrics(b.rentals_fact)
+    return facts.vehicle_daily_metrics(b.rental_totals)
 
 
 @_builds("promotion_daily_metrics")
 def _promotion_daily_metrics(b: Build) -> DataFrame:
-    return facts.promotion_daily_metrics(b.rentals_fact, b.stage_user_promotions)
+    return facts.promotion_daily_metrics(b.rental_totals, b.stage_user_promotions)
 
 
 @_builds("daily_kpis")
@@ -317,7 +331,7 @@ def _user_lifecycle(b: Build) -> DataFrame:
 def _support_daily_kpis(b: Build) -> DataFrame:
     c = b.config
     return marts.support_daily_kpis(
-        b.support_tickets_fact, b.rentals_fact, b.dates_dim, c.as_of, c.loaded_at
+        b.support_tickets_fact, b.rental_totals, b.dates_dim, c.as_of, c.loaded_at
     )
 
 
@@ -337,7 +351,7 @@ def _promotion_performance(b: Build) -> DataFrame:
 @_builds("incidents_daily")
 def _incidents_daily(b: Build) -> DataFrame:
     c = b.config
-    return marts.incidents_daily(b.incidents_fact, b.rentals_fact, b.dates_dim, c.as_of, c.loaded_at)
+    return marts.incidents_daily(b.incidents_fact, b.rental_totals, b.dates_dim, c.as_of, c.loaded_at)
 
 
 @_builds("vehicle_utilization")

@@ -4,23 +4,37 @@ from __future__ import annotations
 
 import os
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def on_every_node(master: str, folder: str) -> str:
+    """Return ``folder``, or raise if a cluster's nodes would each have their own.
+
+    ``local-cluster`` masters count as clusters.
+    """
+    if master.split("[")[0] != "local" and urlparse(folder).scheme in ("", "file"):
+        raise ValueError(
+            f"{folder} is on a local disk, which the nodes of {master} do not share: "
+            "set spark.checkpoint.dir to a folder that all of them reach"
+        )
+    return folder
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder this session names for durable intermediate data.
 
     It is the cluster's ``spark.checkpoint.dir`` when set (a location every
     executor can reach, so written tables survive a lost executor), else the
-    session's warehouse folder.
+    session's warehouse folder, which on a cluster must not be a local one.
     """
     checkpoint_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not checkpoint_dir:
         checkpoint_dir = spark.sparkContext.getCheckpointDir()
     if checkpoint_dir:
         return checkpoint_dir
-    return spark.conf.get("spark.sql.warehouse.dir")
+    return on_every_node(spark.sparkContext.master, spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def new_run_dir(spark: SparkSession, prefix: str) -> str:

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import jobs
+from fleetlens.config import RunConfig
 from fleetlens.functions.columns import parse_document, round_half_away, to_bigint, to_date_strict, to_double
-from fleetlens.plans.facts import promotion_daily_metrics
+from fleetlens.plans.build import Build
+from fleetlens.plans.facts import promotion_daily_metrics, rental_totals, user_daily_metrics, vehicle_daily_metrics
 from fleetlens.plans.intermediate import rate_gaps
 from fleetlens.plans.marts import tickets_explorer
 
@@ -114,3 +116,66 @@ def test_explorer_shows_each_ticket_once_with_the_newest_rental_version(spark, d
     ties = fact.groupBy("rental_id", "updated_at").agg(F.count_distinct("rental_status").alias("n")).where("n > 1").count()
     wrong = [r for r in seen.where("rental_id is not null and rental_status is not null").collect() if newest[r["rental_id"]] != r["rental_status"]]
     assert len(wrong) <= ties
+
+
+def test_daily_sums_count_every_combination_of_versions(spark):
+    """Two versions of a rental, two payments, three issues, four user versions in two cities."""
+    rental = ("r1", "u1", "v1", None, "completed", _at(1), _at(1, 10), DAY, 10, 0.5, 2.0, 8.0, "EUR")
+    base = spark.createDataFrame(
+        [rental, rental],
+        "rental_id string, user_id string, vehicle_id string, promo_id string, rental_status string, start_time timestamp_ntz,"
+        "end_time timestamp_ntz, created_date date, rental_duration_min long, rental_duration_hour double, distance_km double,"
+        "rental_cost double, currency string",
+    )
+    vehicles = spark.createDataFrame(
+        [("v1", "m1", "f1", "Bonn", "Model", "Brand", "electric", "small", 4, "Fleet", "own")],
+        "vehicle_id string, model_id string, fleet_id string, city_name string, model_name string, brand string, energy_type string,"
+        "vehicle_segment string, vehicle_seats long, fleet_name string, company_type string",
+    )
+    payments = spark.createDataFrame(
+        [("r1", 10.0, 9.0, 1.0, 0.0, False), ("r1", 20.0, 15.0, None, 5.0, True)],
+        "rental_id string, gross_revenue double, net_revenue double, discount_amount double, refunded_amount double, has_refund boolean",
+    )
+    ratings = spark.createDataFrame(
+        [], "rental_id string, avg_rating_value double, rating_count long, is_5_star_rating boolean, is_1_star_rating boolean"
+    )
+    issues = spark.createDataFrame(
+        [("r1", 1, 0, 0, True, False, False)] * 3,
+        "rental_id string, ticket_count long, incident_count long, critical_incident_count long, has_support_ticket boolean,"
+        "ticket_has_escalation boolean, has_incident boolean",
+    )
+    users = spark.createDataFrame(
+        [("u1", city, "Germany", "DACH", 40, "new") for city in ("Bonn", "Bonn", "Bonn", "Kiel")],
+        "user_id string, city_name string, country string, market string, user_tenure_days long, user_tenure_days_group string",
+    )
+    fx = spark.createDataFrame([], "date date, from_currency string, rate double")
+    totals = rental_totals(base, vehicles, payments, ratings, issues, users, fx)
+    assert totals.agg(F.sum("fact_rows")).first()[0] == 2 * 2 * 3 * 4
+    rows = {r["user_city"]: r for r in user_daily_metrics(totals).collect()}
+    measures = ("rentals_count", "gross_revenue", "discount_amount", "ticket_count", "total_rental_duration_min", "rentals_with_refund")
+    # Gross: 30 x 2 rental versions x 3 issues x 3 user versions in Bonn.
+    assert [rows["Bonn"][m] for m in measures] == [1, 540.0, 18.0, 36, 360, 1]
+    assert [rows["Kiel"][m] for m in measures] == [1, 180.0, 6.0, 12, 120, 1]
+    assert rows["Kiel"]["avg_rating_value"] is None and rows["Kiel"]["rating_count"] is None
+    vehicle = vehicle_daily_metrics(totals).first()
+    assert (vehicle["rentals_count"], vehicle["gross_revenue"], vehicle["ticket_count"]) == (1, 720.0, 48)
+
+
+def test_totals_agree_with_the_fact_they_add_up(spark, data_root):
+    build = Build(spark, os.path.join(data_root, "sf0.001"), store=("rental_base", "rental_payments", "rental_issues"))
+    sums = ("gross_revenue_eur", "rental_cost_eur", "distance_km", "ticket_count", "incident_count", "rating_count")
+    cents = [F.round(F.sum(c).cast("double"), 3).alias(c) for c in sums]
+    day = ["vehicle_id", "user_city", "end_date"]
+    fact = build.rentals_fact.groupBy(*day).agg(F.count("*").alias("n"), *cents)
+    totals = build.rental_totals.groupBy(*day).agg(F.sum("fact_rows").alias("n"), *cents)
+    assert fact.count() > 100
+    assert fact.exceptAll(totals).isEmpty() and totals.exceptAll(fact).isEmpty()
+
+
+def test_two_runs_into_one_folder_leave_one_copy_of_the_run_date_s_table(spark, data_root, tmp_path):
+    raw_dir, out = os.path.join(data_root, "sf0.001"), str(tmp_path)
+    first = jobs.users_enriched(spark, raw_dir, out_dir=out).agg(F.max("user_tenure_days"), F.count("*")).first()
+    later = RunConfig(as_of=RunConfig().as_of + dt.timedelta(days=5))
+    second = jobs.users_enriched(spark, raw_dir, later, out).agg(F.max("user_tenure_days"), F.count("*")).first()
+    assert (second[0], second[1]) == (first[0] + 5, first[1])
+    assert os.listdir(out) == ["users_enriched"]

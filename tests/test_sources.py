@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from fleetlens.sources import (
     SLA_TARGET_HOURS,
     new_run_dir,
@@ -13,6 +15,7 @@ from fleetlens.sources import (
     sla_targets,
     write_table,
 )
+from fleetlens.sources.sinks import on_every_node
 
 
 def test_service_targets_from_constants_and_from_csv(spark):
@@ -43,3 +46,10 @@ def test_run_folders_are_fresh_and_below_the_shared_folder(spark):
         or spark.conf.get("spark.sql.warehouse.dir")
     )
     assert os.path.dirname(first).rstrip("/").endswith(os.path.basename(base.rstrip("/")))
+
+
+def test_a_cluster_needs_a_folder_that_its_nodes_share():
+    assert on_every_node("local[4]", "file:/tmp/warehouse") == "file:/tmp/warehouse"
+    assert on_every_node("yarn", "hdfs://lake/warehouse") == "hdfs://lake/warehouse"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        on_every_node("yarn", "file:/tmp/warehouse")
