@@ -399,6 +399,41 @@ def fx_rate_gaps(spark: SparkSession, raw_dir: str, config: RunConfig | None = N
     return rate_gaps(read_fx_quotes(spark, raw_dir), config.calendar_start, config.as_of)
 
 
+def package_revenue(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Trip packages by month and market: rentals, distance and net euro revenue."""
+    return _stored(spark, raw_dir, "package_revenue", (), config, out_dir)
+
+
+def reservation_funnel(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """What became of each day's reservations, per city."""
+    return _stored(spark, raw_dir, "reservation_funnel", (), config, out_dir)
+
+
+def user_retention(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The share of each monthly rider cohort that still rents in later months."""
+    return _stored(spark, raw_dir, "user_retention", (), config, out_dir)
+
+
+def support_backlog(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Tickets in each open state at the end of every day, by priority."""
+    return _stored(spark, raw_dir, "support_backlog", (), config, out_dir)
+
+
+def fleet_availability(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Each city's vehicles per day by status, and the share of active ones rented."""
+    return _stored(spark, raw_dir, "fleet_availability", (), config, out_dir)
+
+
 # -- whole runs ----------------------------------------------------------------
 
 

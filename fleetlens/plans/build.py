@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.config import RunConfig, configure_session
 from fleetlens.operators.tables import recent_rows
-from fleetlens.plans import dimensions, facts, intermediate, marts
+from fleetlens.plans import dimensions, facts, intermediate, marts, reports
 from fleetlens.plans.staging import ENTITIES, select_entity_rows, stage, stage_fx_quotes
 from fleetlens.sources import new_run_dir, read_fx_quotes, read_raw, sla_targets, write_table
 
@@ -377,6 +377,40 @@ def _incidents_explorer(b: Build) -> DataFrame:
     return marts.incidents_explorer(b.incidents_fact, b.rentals_fact)
 
 
+@_builds("package_revenue")
+def _package_revenue(b: Build) -> DataFrame:
+    def current(name: str) -> DataFrame:
+        entity = ENTITIES[name]
+        return stage(reports.current_records(b.raw(entity.source), entity), entity, b.config.timezone)
+
+    geography = intermediate.city_geography(current("city"), current("country"), current("market"))
+    return reports.package_revenue(
+        current("rental"), current("payment"), current("refund"), current("trip_package"), geography, b.fx_daily_rates
+    )
+
+
+@_builds("reservation_funnel")
+def _reservation_funnel(b: Build) -> DataFrame:
+    return reports.reservation_funnel(b.stage_reservations)
+
+
+@_builds("user_retention")
+def _user_retention(b: Build) -> DataFrame:
+    return reports.user_retention(b.stage_rentals, b.stage_users, b.config.as_of)
+
+
+@_builds("support_backlog")
+def _support_backlog(b: Build) -> DataFrame:
+    c = b.config
+    return reports.support_backlog(b.stage_support_tickets, b.stage_ticket_history, c.calendar_start, c.as_of)
+
+
+@_builds("fleet_availability")
+def _fleet_availability(b: Build) -> DataFrame:
+    c = b.config
+    return reports.fleet_availability(b.stage_vehicles, b.stage_rentals, c.calendar_start, c.as_of)
+
+
 def rolling_distinct_users(b: Build, days: int) -> DataFrame:
     """Exact distinct active users over trailing ``days``-day windows."""
     return marts.rolling_distinct_users(b.user_daily_metrics, b.dates_dim, b.config.as_of, days)
