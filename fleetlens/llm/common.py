@@ -15,6 +15,8 @@ from fleetlens.sources.sinks import new_run_dir
 # feed and carriage return. bytes.split() separates at the same characters.
 WORD_GAP = r"[ \t-\r]+"
 GAP_CHARACTERS = " \t\n\x0b\f\r"
+# Bytes that a row of a broadcast table takes besides its values.
+ROW_OVERHEAD = 56
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,6 +67,11 @@ def running_total(df: DataFrame, key: str, order: list[str], size: str, name: st
     return ranked.withColumn(name, before).select(*df.columns, name)
 
 
-def small_side(df: DataFrame, row_bytes: int, limit: int = 32 << 20) -> DataFrame:
-    """Hint a stored table for broadcast if it is small; else leave it to a shuffle."""
-    return F.broadcast(df) if df.count() * row_bytes <= limit else df
+def small_side(df: DataFrame, row_bytes: int | Column, limit: int = 32 << 20) -> DataFrame:
+    """Hint a stored table for broadcast if it is small; else leave it to a shuffle.
+
+    ``row_bytes`` is the size of a row's values, or an expression for it where
+    rows differ in length.
+    """
+    size = df.agg(F.sum(F.lit(row_bytes) + F.lit(ROW_OVERHEAD))).first()[0] or 0
+    return F.broadcast(df) if size <= limit else df
