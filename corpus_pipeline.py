@@ -38,8 +38,8 @@ def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return pack_pieces(docs)
+    """Pack the documents into training sequences, in the order they are stored in."""
+    return pack_pieces(docs, as_stored=True)
 
 
 STAGES = [

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fleetlens.llm.common import read_table, stored
+from fleetlens.llm.common import read_table, small_side, stored
 from fleetlens.llm.token_ids import slices, text_encoder, tokenizer_json
 
 SEQUENCE_TOKENS = 4096
@@ -19,21 +19,32 @@ SEQUENCE_TOKENS = 4096
 LANE_TOKENS = 1 << 20
 
 
-def _encoder(content: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``first`` row of each run of adjacent stored rows, and the tokens ``before`` a row in its run."""
+    last, first, before = None, 0, 0
+    for batch in batches:
+        firsts, earlier = [], []
+        for file, row, tokens in zip(*(batch.column(c).to_pylist() for c in ("file", "row", "tokens")), strict=True):
+            if last != (file, row - 1):
+                first, before = row, 0
+            firsts.append(first)
+            earlier.append(before)
+            last, before = (file, row), before + tokens
+        yield batch.append_column("first", pa.array(firsts, pa.int64())).append_column("before", pa.array(earlier, pa.int64()))
+
+
+def _encoder(content: str, end_id: int, as_stored: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(content)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             for start, texts in slices(batch.column("text").to_pylist()):
                 ids = [x + end for x in encoder.encode(texts)]
-                rows = batch.slice(start, len(texts))
+                rows = batch.slice(start, len(texts)).drop_columns(["text"])
                 tokens = pa.array([len(x) // encoder.dtype.itemsize for x in ids], pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("source"), tokens, pa.array(ids, pa.binary())],
-                    ["doc_id", "source", "tokens", "ids"],
-                )
+                yield rows.append_column("tokens", tokens).append_column("ids", pa.array(ids, pa.binary()))
 
-    return encode
+    return (lambda batches: _number_runs(encode(batches))) if as_stored else encode
 
 
 def round_robin(lengths: list[int], sources: list, quantum: dict, deficit: dict) -> list[int]:
@@ -117,6 +128,7 @@ def pack_documents(
     weights: dict[str | None, float] | None = None,
     length: int = SEQUENCE_TOKENS,
     lane_tokens: int = LANE_TOKENS,
+    as_stored: bool = False,
 ) -> DataFrame:
     """Pack every document into sequences of ``length`` tokens, without padding.
 
@@ -128,6 +140,11 @@ def pack_documents(
     sequence ends. The rest of a lane fills sequences whose lengths are powers
     of two.
 
+    With ``as_stored``, for documents read from files whose order matters, lanes
+    are consecutive stretches of that order and so are their queues. Without
+    ``weights``, each lane then spreads its own sources evenly, so the sequences
+    keep the mixture that the order has at every point.
+
     One row per piece: ``doc_id``, ``start`` (the document's tokens before it),
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, and
     ``ids`` as little-endian unsigned 32-bit numbers. ``tokenizer`` is the
@@ -136,22 +153,48 @@ def pack_documents(
     Repeated rows are packed each. An empty table gives an empty result.
     """
     kind = {c: docs.schema[c].dataType.simpleString() for c in ("doc_id", "source")}
-    encoded = docs.select("doc_id", "source", "text").mapInArrow(
-        _encoder(tokenizer, end_id), f"doc_id {kind['doc_id']}, source {kind['source']}, tokens long, ids binary"
+    columns = f"doc_id {kind['doc_id']}, source {kind['source']}, "
+    at = [F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")] if as_stored else []
+    encoded = docs.select("doc_id", "source", *at, "text").mapInArrow(
+        _encoder(tokenizer, end_id, as_stored),
+        columns + ("file string, row long, tokens long, ids binary, first long, before long" if as_stored else "tokens long, ids binary"),
     )
     encoded = stored(encoded, "token-ids")
     total = encoded.agg(F.sum("tokens")).first()[0] or 0
     lanes = max(1, round(total / lane_tokens))
-    place = F.xxhash64("doc_id", "tokens")
-    dealt = encoded.withColumn("place", place).withColumn("lane", F.pmod(F.xxhash64("place"), F.lit(lanes)))
+    if as_stored:
+        dealt = _stored_places(encoded).withColumn("lane", F.floor(F.col("place") / F.lit(-(-total // lanes) or 1)))
+    else:
+        dealt = encoded.withColumn("place", F.xxhash64("doc_id", "tokens")).withColumn("lane", F.pmod(F.xxhash64("place"), F.lit(lanes)))
     id_type = text_encoder(tokenizer).dtype.str
-    by_lane = _targets(dealt.drop("ids"), weights, total).groupBy("for_lane")
+    targets = _lane_shares(dealt.drop("ids")) if as_stored and not weights else _targets(dealt.drop("ids"), weights, total)
+    by_lane = targets.groupBy("for_lane")
     return dealt.groupBy("lane").cogroup(by_lane).applyInArrow(
         _packer(id_type, length),
         f"doc_id {kind['doc_id']}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary",
     )
 
 
+def _stored_places(encoded: DataFrame) -> DataFrame:
+    """Add each document's ``place``: the tokens stored before it.
+
+    Part files are numbered in order, and longer names have higher numbers. Only
+    the runs, a few per file, are added up in one place.
+    """
+    runs = encoded.groupBy("file", "first").agg(F.sum("tokens").alias("held"))
+    earlier = Window.orderBy(F.length("file"), "file", "first").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select("file", "first", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("run_start"))
+    placed = encoded.join(small_side(starts, 120), ["file", "first"]).withColumn("place", F.col("run_start") + F.col("before"))
+    return placed.select("doc_id", "source", "tokens", "ids", "place")
+
+
+def _lane_shares(dealt: DataFrame) -> DataFrame:
+    """Per lane and source: the source's share of the lane's own tokens."""
+    held = dealt.groupBy("lane", "source").agg(F.sum("tokens").alias("held"))
+    share = F.col("held") / F.sum("held").over(Window.partitionBy("lane"))
+    return held.select(F.col("lane").alias("for_lane"), F.col("source").alias("queue"), share.alias("share"), F.lit(0.0).alias("carried"))
+
+
 def _targets(dealt: DataFrame, weights: dict[str | None, float] | None, total: int) -> DataFrame:
     """Per lane and source: its target share, and what earlier lanes owe it."""
     held = dealt.groupBy("lane", "source").agg(F.sum("tokens").alias("held"))
@@ -171,9 +214,9 @@ def _targets(dealt: DataFrame, weights: dict[str | None, float] | None, total: i
     )
 
 
-def pack_pieces(docs: DataFrame) -> DataFrame:
+def pack_pieces(docs: DataFrame, as_stored: bool = False) -> DataFrame:
     """Pack documents with the 49k-word tokenizer; ids as their checksum."""
-    pieces = pack_documents(docs, tokenizer_json("word_bpe_49k.json"))
+    pieces = pack_documents(docs, tokenizer_json("word_bpe_49k.json"), as_stored=as_stored)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

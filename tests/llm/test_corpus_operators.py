@@ -167,6 +167,22 @@ def test_packed_pieces_cover_every_token_once_without_gaps(docs, texts):
         assert at <= 256 and at & (at - 1) == 0
 
 
+def test_packing_keeps_the_stored_mixture(spark, tmp_path):
+    # Made-up texts: source b stands in the first half only.
+    rows = [(k, f"word {k} " * 20, "b" if k < 200 and k % 2 else "a") for k in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").repartitionByRange(5, "doc_id").sortWithinPartitions(
+        "doc_id"
+    ).write.parquet(str(tmp_path / "mixed"))
+    stored = spark.read.parquet(str(tmp_path / "mixed"))
+    pieces = packing.pack_documents(stored, tokenizer_json("word_bpe_49k.json"), length=256, lane_tokens=4000, as_stored=True).collect()
+    order = list(dict.fromkeys(p["doc_id"] for p in sorted(pieces, key=lambda p: (p["sequence_id"], p["offset"]))))
+    assert sorted(order) == list(range(400))
+    for source in (0, 1):
+        own = [k for k in order if (k < 200 and k % 2) == source]
+        assert own == sorted(own)
+    assert all(abs(at - k) < 60 for at, k in enumerate(order))
+
+
 def test_round_robin_follows_the_target_shares():
     order = packing.round_robin([10] * 200, ["a"] * 100 + ["b"] * 100, {"a": 30, "b": 10}, {"a": 0, "b": 0})
     assert sorted(order) == list(range(200)) and sum(k < 100 for k in order[:40]) == 30
