@@ -4,57 +4,79 @@ The method is proportionate-fair scheduling. Each source is a task that must
 receive its weight's share of the slots. A source's k-th block may run no
 earlier than its release time and no later than its deadline, which are where
 an ideal, perfectly even division would begin and end that block. Running the
-earliest deadline first meets all of them, so at any time a source is less
-than one block ahead of or behind its target.
+earliest deadline first meets all of them, so as long as every source lasts,
+each is less than one block ahead of or behind its target at any time.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable, Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import read_table, running_total
+from fleetlens.llm.common import read_table, running_total, small_side, stored
 
-# Sources beyond the largest of this number share one queue.
-MAX_QUEUES = 2000
 BLOCK_CHARS = 100_000
+# Weights become whole numbers of this sum, so that slots are computed exactly.
+WHOLE = 1 << 60
+# A smaller share than this counts as none.
+LEAST_SHARE = 1e-12
 
 
-def slot_shares(weights: list[float]) -> list[int]:
-    """Whole slots per period for each weight: at least one, nearest to target.
+def schedule_blocks(weights: list[float], blocks: list[int], start: int = 0) -> Iterator[tuple[int, int, int, int, int]]:
+    """Earliest-deadline-first slots for the ``blocks`` of each queue.
 
-    The period has eight slots per queue and at least 1,024, so its length
-    depends on the number of queues alone.
+    Yields (queue, block, release, deadline, slot) in the order of slots, the
+    first of which is ``start``. Memory grows with the queues, not the blocks.
     """
-    period = max(1024, 8 * len(weights))
-    spare, total = period - len(weights), sum(weights)
-    exact = [spare * w / total for w in weights]
-    shares = [int(x) for x in exact]
-    by_rest = sorted(range(len(weights)), key=lambda i: (shares[i] - exact[i], i))
-    for i in by_rest[: spare - sum(shares)]:
-        shares[i] += 1
-    return [1 + s for s in shares]
-
-
-def periodic_schedule(shares: list[int]) -> list[tuple[int, int, int, int, int]]:
-    """One period of earliest-deadline-first slots.
-
-    Returns (queue, block, release, deadline, slot) for every slot. The blocks
-    of one period are due by its end, so the schedule repeats.
-    """
-    period = sum(shares)
-    waiting = sorted((k * period // a, -(-(k + 1) * period // a), q, k) for q, a in enumerate(shares) for k in range(a))
+    whole = sum(weights)
+    shares = [max(1, round(w / whole * WHOLE)) for w in weights]
+    total = sum(shares)
+    waiting = [(0, queue, 0) for queue, n in enumerate(blocks) if n]
     ready: list[tuple[int, int, int, int]] = []
-    schedule, at = [], 0
-    for slot in range(period):
-        while at < len(waiting) and waiting[at][0] <= slot:
-            release, deadline, queue, block = waiting[at]
-            heapq.heappush(ready, (deadline, queue, block, release))
-            at += 1
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, queue, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(block + 1) * total // shares[queue]), queue, block, release))
         deadline, queue, block, release = heapq.heappop(ready)
-        schedule.append((queue, block, release, deadline, slot))
+        yield queue, block, start + release, start + deadline, start + slot
+        if block + 1 < blocks[queue]:
+            heapq.heappush(waiting, ((block + 1) * total // shares[queue], queue, block + 1))
+        slot += 1
+
+
+def _scheduler(
+    weights: dict[str | None, float] | None, exponent: float, block_chars: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Schedule all blocks, given one row per source."""
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [b for b in batches if b.num_rows]
+        if not tables:
+            return
+        sizes = pa.Table.from_batches(tables)
+        sources, chars = sizes.column("source").combine_chunks(), sizes.column("chars").to_pylist()
+        tempered = [n**exponent for n in chars]
+        wanted = [weights.get(s, 0.0) for s in sources.to_pylist()] if weights else tempered
+        least, start = LEAST_SHARE * sum(wanted), 0
+        listed = [q for q, w in enumerate(wanted) if w > least]
+        others = [q for q, w in enumerate(wanted) if w <= least]
+        for queues, shares in ((listed, wanted), (others, tempered)):
+            slots = schedule_blocks([shares[q] for q in queues], [-(-chars[q] // block_chars) for q in queues], start)
+            while some := list(islice(slots, 50_000)):
+                own, *times = zip(*some, strict=True)
+                queue = pa.array([queues[q] for q in own], pa.int32())
+                columns = [sources.take(queue), queue, *(pa.array(t, pa.int64()) for t in times)]
+                yield pa.RecordBatch.from_arrays(columns, ["wanted", "queue", "block", "release", "deadline", "slot"])
+                start = some[-1][-1] + 1
+
     return schedule
 
 
@@ -62,46 +84,23 @@ def _schedule_rows(
     docs: DataFrame, kept: list[str], weights: dict[str | None, float] | None, exponent: float, block_chars: int
 ) -> DataFrame:
     """The ``kept`` columns of each row as ``row``, with its queue, block, release, deadline and slot."""
-    spark = docs.sparkSession
     size = F.coalesce(F.char_length("text"), F.lit(0)).cast("long") + 1
-    largest = docs.groupBy("source").agg(F.sum(size).alias("chars"), F.count("*").alias("n")).cache()
-    totals = largest.agg(F.sum("chars").alias("chars"), F.sum("n").alias("n")).first()
-    top = largest.orderBy(F.desc("chars"), "source").limit(MAX_QUEUES).collect()
-    largest.unpersist()
-    rest = (totals["chars"] or 0) - sum(r["chars"] for r in top)
-    wanted = [(weights or {}).get(r["source"], 0.0) if weights else r["chars"] ** exponent for r in top]
-    if rest:
-        wanted.append(rest**exponent if not weights else 0.0)
-    shares = slot_shares(wanted if sum(wanted) > 0 else [1.0] * max(1, len(wanted)))
-    queues = spark.createDataFrame(
-        [(r["source"], q) for q, r in enumerate(top)], f"queue_source {docs.schema['source'].dataType.simpleString()}, queue int"
-    )
-    period = sum(shares)
-    slots = spark.createDataFrame(
-        [(q, k, shares[q], r, d, s) for q, k, r, d, s in periodic_schedule(shares)],
-        "queue int, turn long, share long, release long, deadline long, slot long",
+    sizes = stored(docs.groupBy("source").agg(F.sum(size).alias("chars"), F.count("*").alias("n")), "source-sizes")
+    blocks = sizes.select("source", "chars").coalesce(1).sortWithinPartitions(F.desc("chars"), "source").mapInArrow(
+        _scheduler(weights, exponent, block_chars),
+        f"wanted {docs.schema['source'].dataType.simpleString()}, queue int, block long, release long, deadline long, slot long",
     )
+    blocks = stored(blocks, "source-blocks")
+    name_bytes = F.coalesce(F.octet_length(F.col("wanted").cast("string")), F.lit(0)) + 4
+    queues = small_side(blocks.where("block = 0").select("wanted", "queue"), name_bytes)
     rows = docs.select(F.struct(*kept).alias("row"), size.alias("size"))
-    rows = rows.join(F.broadcast(queues), F.col("row.source").eqNullSafe(F.col("queue_source")), "left").select(
-        "row",
-        "size",
-        F.coalesce("queue", F.lit(len(top))).alias("queue"),
-        F.col("row.doc_id").alias("id"),
+    rows = rows.join(queues, F.col("row.source").eqNullSafe(F.col("wanted"))).select(
+        "row", "size", "queue", F.col("row.doc_id").alias("id")
     )
-    placed = running_total(rows, "queue", ["id", "size"], "size", "chars_before", totals["n"] or 0)
-    share = F.broadcast(slots.select("queue", "share").distinct())
-    placed = placed.join(share, "queue").withColumn("block", F.floor(F.col("chars_before") / block_chars))
-    placed = placed.withColumns({"turn": F.col("block") % F.col("share"), "round": F.floor(F.col("block") / F.col("share"))})
-    timed = placed.drop("share").join(F.broadcast(slots.drop("share")), ["queue", "turn"])
-    first = F.col("round") * period
-    return timed.select(
-        "row",
-        "queue",
-        "block",
-        (first + F.col("release")).alias("release"),
-        (first + F.col("deadline")).alias("deadline"),
-        (first + F.col("slot")).alias("slot"),
-        "chars_before",
+    placed = running_total(rows, "queue", ["id", "size"], "size", "chars_before", sizes.agg(F.sum("n")).first()[0] or 0)
+    placed = placed.withColumn("block", F.floor(F.col("chars_before") / block_chars))
+    return placed.join(small_side(blocks.drop("wanted"), 36), ["queue", "block"]).select(
+        "row", "queue", "block", "release", "deadline", "slot", "chars_before"
     )
 
 
@@ -117,7 +116,8 @@ def schedule_sources(
     blocks of ``block_chars`` characters; a document belongs to the block in
     which it begins. ``weights`` gives target weights by source. Without it, a
     source weighs its size to the power ``exponent``, which brings small
-    sources forward. A source that ``weights`` leaves out gets the least share.
+    sources forward. Sources that ``weights`` leaves out follow after all others,
+    mixed by size.
 
     Columns: ``doc_id``, ``source``, ``queue``, ``block`` (number within the
     queue), ``release`` and ``deadline`` (the slots between which it has to

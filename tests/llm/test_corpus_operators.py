@@ -10,6 +10,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -188,14 +189,25 @@ def test_round_robin_follows_the_target_shares():
     assert sorted(order) == list(range(200)) and sum(k < 100 for k in order[:40]) == 30
 
 
-def test_every_block_runs_between_release_and_deadline():
-    shares = mixing.slot_shares([0.7, 0.2, 0.1, 0.0])
-    schedule = mixing.periodic_schedule(shares)
+@pytest.mark.parametrize("weights", [[0.7, 0.2, 0.1, 1e-9], [0.5] + [0.5 / 19] * 19, [0.5] + [0.5 / 3000] * 3000])
+def test_every_source_stays_within_a_block_of_its_given_weight(weights):
+    n, had = 20_000, Counter()
+    schedule = list(islice(mixing.schedule_blocks(weights, [n] * len(weights)), n))
+    assert [slot for *_, slot in schedule] == list(range(n))
     assert all(release <= slot < deadline for _, _, release, deadline, slot in schedule)
-    had = Counter()
     for queue, *_, slot in schedule:
         had[queue] += 1
-        assert all(abs(had[q] - (slot + 1) * a / sum(shares)) < 1 for q, a in enumerate(shares))
+        if slot % 97 == 0 or slot < 1000:
+            assert all(abs(had[q] - (slot + 1) * w / sum(weights)) < 1 + 1e-6 for q, w in enumerate(weights))
+
+
+def test_weights_hold_for_any_number_of_sources(spark):
+    # Made-up texts: the smallest of 2,100 sources has half of the weight.
+    rows = [(k, "x" * (99 if k < 2100 else 9), f"s{min(k, 2100)}") for k in range(2150)]
+    weights = {f"s{k}": 1.0 for k in range(2100)} | {"s2100": 2100.0}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    placed = mixing.schedule_sources(docs, weights, block_chars=10)
+    assert placed.where("source = 's2100' and slot < 101").count() == 50 and placed.count() == 2150
 
 
 def test_mixing_keeps_every_row_and_column(docs, texts):
