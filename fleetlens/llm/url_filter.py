@@ -28,6 +28,9 @@ RULES = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
+# What follows a host's own names: the last part, with the general part that many
+# countries put before it (co.uk), and perhaps a port.
+PUBLIC_SUFFIX = r"\.(((ac|co|com|edu|go|gob|gouv|gov|ltd|mil|ne|net|or|org|plc)\.[a-z]{2})|[^.]*)\.?(:[0-9]*)?$"
 # Words that mark an address as an example for blocking.
 BLOCKED_WORDS = ("ads", "track", "spam", "farm", "casino", "porn", "xxx", "sex", "bet", "pills", "viagra", "escort", "loan", "torrent", "warez")
 LONGEST_WORD = 20
@@ -108,7 +111,7 @@ def judge_addresses(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] =
     """Allow or block every page by its address.
 
     Columns: ``page_id``, ``host``, ``path``, ``rule`` (that decided, or null),
-    ``verdict``, ``words`` (of the host, its last two parts left out, and of the
+    ``verdict``, ``words`` (of the host without its public suffix, and of the
     path) and ``block_score`` (log odds for blocking; 0 without known words). An
     address that is null or has no ``://`` has an empty host and path and is
     allowed, as is a score of 0. Repeated rows are judged alike.
@@ -116,7 +119,7 @@ def judge_addresses(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] =
     host, path = address_parts(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
     rows = rows.withColumn("fit", rule_for(F.col("host"), F.col("path"), rules))
-    names = F.split(F.regexp_replace("host", r"(\.|^)[^.]*\.[^.]*$", ""), r"[^a-z]+")
+    names = F.split(F.regexp_replace("host", PUBLIC_SUFFIX, ""), r"[^a-z]+")
     in_path = F.filter(F.split(F.lower("path"), r"[^a-z]+"), lambda w: w != "")
     # Addresses with the same words are scored once.
     keyed = rows.withColumns({"names": F.filter(names, lambda w: w != ""), "in_path": in_path})

@@ -229,6 +229,22 @@ def test_addresses_are_judged_by_the_longest_rule(spark):
     assert url_filter.best_split("thecatsat", {"the": 9, "cat": 5, "cats": 1, "sat": 5, "at": 5}, 25) == ["the", "cat", "sat"]
 
 
+def _judged(spark, hosts):
+    # Made-up addresses and page texts.
+    text = "<p>cheap pills free casino bonus lucky garden news</p>"
+    rows = [(k, f"http://{host}/en", text) for k, host in enumerate(hosts)]
+    judged = url_filter.judge_addresses(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return {r["host"]: (r["verdict"], sorted(r["words"])) for r in judged.collect()}
+
+
+def test_registered_domains_are_split_and_scored(spark):
+    got = _judged(spark, ["cheap-pills.com", "www.freecasinobonus.net", "freecasinobonus.co.uk:80", "gardennews.com"] + ["garden.net"] * 3)
+    assert got["cheap-pills.com"] == ("block", ["cheap", "en", "pills"])
+    assert got["www.freecasinobonus.net"] == ("block", ["bonus", "casino", "en", "free", "www"])
+    assert got["freecasinobonus.co.uk:80"] == ("block", ["bonus", "casino", "en", "free"])
+    assert got["gardennews.com"] == ("allow", ["en", "garden", "news"])
+
+
 def test_roles_are_repaired_at_least_cost_and_alike_in_blocks(spark):
     draw, rows = random.Random(4), []
     for c in range(12):
