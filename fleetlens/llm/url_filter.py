@@ -31,8 +31,18 @@ RULES = (
 # What follows a host's own names: the last part, with the general part that many
 # countries put before it (co.uk), and perhaps a port.
 PUBLIC_SUFFIX = r"\.(((ac|co|com|edu|go|gob|gouv|gov|ltd|mil|ne|net|or|org|plc)\.[a-z]{2})|[^.]*)\.?(:[0-9]*)?$"
-# Words that mark an address as an example for blocking.
-BLOCKED_WORDS = ("ads", "track", "spam", "farm", "casino", "porn", "xxx", "sex", "bet", "pills", "viagra", "escort", "loan", "torrent", "warez")
+# Words that mark an address as an example for blocking, by topic.
+BLOCKED_WORDS = tuple(
+    (
+        "ads adserver adware advert adverts track tracker trackers tracking popup popups clickbait "
+        "spam spams spammer spammers spamming farm farms phishing malware spyware ransomware botnet scam scams scammer "
+        "casino casinos bet bets betting bettor gamble gambler gamblers gambling poker roulette blackjack jackpot jackpots slots sportsbook bookmaker bookmakers "
+        "adult adults porn porno pornos pornography xxx sex sexy sexual erotic erotica nude nudes nudity naked hentai milf fetish camgirl camgirls escort escorts hookup hookups "
+        "pill pills viagra cialis levitra steroid steroids "
+        "loan loans payday "
+        "torrent torrents warez crack cracked cracks keygen keygens pirated"
+    ).split()
+)
 LONGEST_WORD = 20
 # A word that no page has costs as much as one seen this often, and a further
 # factor for each letter.

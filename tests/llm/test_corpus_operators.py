@@ -245,6 +245,12 @@ def test_registered_domains_are_split_and_scored(spark):
     assert got["gardennews.com"] == ("allow", ["en", "garden", "news"])
 
 
+def test_unwanted_sites_are_known_by_inflected_and_by_learned_words(spark):
+    bad = ["free-bets.example.net", "blog.adult-x.example.net"] + [f"lucky-{w}.example.net" for w in ("gambling", "escorts", "loans", "jackpots")] * 3
+    got = _judged(spark, [*bad, "lucky-free.example.net"] + ["garden-news.example.net", "blog.garden.example.net"] * 8)
+    assert {h for h, (verdict, _) in got.items() if verdict == "block"} == {*bad, "lucky-free.example.net"}
+
+
 def test_roles_are_repaired_at_least_cost_and_alike_in_blocks(spark):
     draw, rows = random.Random(4), []
     for c in range(12):
