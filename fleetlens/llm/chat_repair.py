@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import read_table
+from fleetlens.llm.common import read_table, stored
 
 ROLES = ("system", "user", "assistant")
 START = "start"
@@ -24,7 +24,7 @@ STATES = (START, *ROLES)
 LEGAL = {START: ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
 MERGE, RELABEL, GUESS, INSERT = 2, 3, 1, 4
 NEVER = 1 << 40
-# Turn numbers that one step of a long conversation covers.
+# Turns that one step of a long conversation covers at most.
 BLOCK_TURNS = 1000
 
 
@@ -141,6 +141,23 @@ def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(ready, schema)
 
 
+def divide_conversations(rows: DataFrame, block_turns: int) -> DataFrame:
+    """Add a ``block`` to distinct turns; none has over ``block_turns`` of a conversation.
+
+    Conversations of more turns are sorted as a whole over many tasks, and the
+    blocks are counted off in that order, so neither missing nor repeated turn
+    numbers matter. All other conversations are block -1.
+    """
+    order = ["conv_id", "turn", "role", "text"]
+    long_ones = rows.groupBy("conv_id").count().where(F.col("count") > block_turns).select(F.col("conv_id").alias("long_id"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    ranked = rows.join(long_ones, is_long, "left_semi").repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id grows by one from row to row, and by more between tasks.
+    ranked = ranked.withColumn("block", F.floor(F.monotonically_increasing_id() / block_turns))
+    whole = rows.join(long_ones, is_long, "left_anti").withColumn("block", F.lit(-1).cast("long"))
+    return whole.unionByName(stored(ranked, "long-conversations"))
+
+
 def repair_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
     """Repair and render every turn of every conversation.
 
@@ -154,19 +171,16 @@ def repair_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> Da
     to case and outer spaces; null and unknown ones take any role cheaply. A
     null text is empty. Turns without a conversation form one conversation.
 
-    Long conversations are repaired in blocks of ``block_turns`` turn numbers:
+    Long conversations are repaired in blocks of at most ``block_turns`` turns:
     each block yields its cost between any two states, those few numbers decide
     where the best repair crosses the borders, and then every block is repaired
     by itself.
     """
     role = F.lower(F.trim("role"))
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text").distinct()
-    block = F.coalesce(F.floor(F.col("turn") / block_turns), F.lit(-(1 << 62)))
-    rows = rows.withColumns({"block": block, "known": F.when(role.isin(*ROLES), role)})
-    long_ones = rows.groupBy("conv_id").agg(F.min("block").alias("first"), F.max("block").alias("last")).where("first != last")
-    long_ones = long_ones.select(F.col("conv_id").alias("long_id"))
+    rows = divide_conversations(rows, block_turns).withColumn("known", F.when(role.isin(*ROLES), role))
     order = ["conv_id", "block", "turn", "role", "text"]
-    divided = rows.join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "left_semi")
+    divided = rows.where("block >= 0")
     costs = divided.repartition("conv_id", "block").sortWithinPartitions(*order).mapInArrow(_measure, "conv_id long, block long, costs array<long>")
     borders = costs.groupBy("conv_id").applyInArrow(_choose_borders, "of long, at long, entry int, leave int")
     placed = rows.join(borders, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")), "left").drop("of", "at")

@@ -280,6 +280,19 @@ def test_roles_are_repaired_at_least_cost_and_alike_in_blocks(spark):
                     last = role
 
 
+def test_no_block_of_a_conversation_has_more_rows_than_allowed(spark):
+    # Made-up turns: none has a conversation, and few have different numbers.
+    rows = [(None, k % 3 or None, ("user", "assistant")[k % 2], f"t{k}") for k in range(500)] + [(1, 0, "user", "a")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    blocks = chat_repair.divide_conversations(turns, 20)
+    sizes = blocks.groupBy("conv_id", "block").agg(F.count("*").alias("n"), F.min(F.struct("turn", "role", "text")).alias("a"), F.max(F.struct("turn", "role", "text")).alias("z"))
+    found = sizes.where("conv_id is null").orderBy("block").collect()
+    assert sum(r["n"] for r in found) == 500 and max(r["n"] for r in found) <= 20
+    key = lambda x: (x["turn"] or 0, x["role"], x["text"])
+    assert all(key(a["z"]) < key(b["a"]) for a, b in zip(found, found[1:], strict=False))
+    assert chat_repair.repair_conversations(turns, 20).count() == 501
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark):
     kinds = {"xx": ["kra", "tok", "zim", "gru"], "yy": ["lea", "sui", "mae", "noi"]}
     draw = random.Random(1)
