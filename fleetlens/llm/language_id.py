@@ -8,6 +8,7 @@ on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,7 +21,10 @@ from fleetlens.llm.common import read_table
 UNDETERMINED = "und"
 # Bytes that the network reads in one go; a text is covered by such windows.
 WINDOW = 64
+# Units per reading direction for up to nine languages; more languages get more.
 UNITS = 6
+# Training excerpts over all languages, while each has at least LEAST_SAMPLE.
+SAMPLE, LEAST_SAMPLE = 60_000, 30
 # Texts are evaluated this many windows at a time.
 BATCH = 4096
 
@@ -35,22 +39,24 @@ def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def new_network(languages: int, seed: int = 3) -> dict[str, np.ndarray]:
     """Random weights; axis 0 of the recurrent ones is the reading direction."""
     draw = np.random.default_rng(seed)
-    shapes = {"byte": (2, 3 * UNITS, 256), "state": (2, 3 * UNITS, UNITS), "out": (languages, 2 * UNITS), "bias": (languages, 1)}
+    units = max(UNITS, math.ceil(2 * math.sqrt(languages)))
+    shapes = {"byte": (2, 3 * units, 256), "state": (2, 3 * units, units), "out": (languages, 2 * units), "bias": (languages, 1)}
     return {k: (draw.standard_normal(s) * (0.0 if k == "bias" else 0.3)).astype(np.float32) for k, s in shapes.items()}
 
 
 def _read(net: dict[str, np.ndarray], direction: int, windows: np.ndarray, keep: list | None = None) -> np.ndarray:
     """States after each byte, (position, unit, window). keep: for training."""
     table, weights = net["byte"][direction], net["state"][direction]
-    state = np.zeros((UNITS, len(windows)), np.float32)
+    units = weights.shape[1]
+    state = np.zeros((units, len(windows)), np.float32)
     states = np.empty((WINDOW, *state.shape), np.float32)
     for at in range(WINDOW) if direction == 0 else range(WINDOW - 1, -1, -1):
         given, own = table[:, windows[:, at]], weights @ state
-        gates = 0.5 * np.tanh(0.5 * (given[: 2 * UNITS] + own[: 2 * UNITS])) + 0.5
-        update, reset = gates[:UNITS], gates[UNITS:]
-        new = np.tanh(given[2 * UNITS :] + reset * own[2 * UNITS :])
+        gates = 0.5 * np.tanh(0.5 * (given[: 2 * units] + own[: 2 * units])) + 0.5
+        update, reset = gates[:units], gates[units:]
+        new = np.tanh(given[2 * units :] + reset * own[2 * units :])
         if keep is not None:
-            keep.append((at, state, own[2 * UNITS :], update, reset, new))
+            keep.append((at, state, own[2 * units :], update, reset, new))
         state = new + update * (state - new)
         states[at] = state
     return states
@@ -72,13 +78,14 @@ def gradients(net: dict[str, np.ndarray], windows: np.ndarray, labels: np.ndarra
     error = (chances - target) * real / real.sum()
     loss = float(-(np.log(chances + 1e-9) * target * real).sum() / real.sum())
     grads = {k: np.zeros_like(v) for k, v in net.items()}
-    grads["out"] = np.einsum("tlb,tub->lu", error, states)
+    grads["out"] = (error @ states.transpose(0, 2, 1)).sum(axis=0)
     grads["bias"] = error.sum(axis=(0, 2))[:, None]
+    units = net["state"].shape[2]
     to_states = net["out"].T @ error
     for direction in (0, 1):
-        carried = np.zeros((UNITS, len(windows)), np.float32)
-        half = slice(direction * UNITS, (direction + 1) * UNITS)
-        by_byte = np.empty((3 * UNITS, *windows.T.shape), np.float32)
+        carried = np.zeros((units, len(windows)), np.float32)
+        half = slice(direction * units, (direction + 1) * units)
+        by_byte = np.empty((3 * units, *windows.T.shape), np.float32)
         for at, before, own, update, reset, new in reversed(kept[direction]):
             carried = carried + to_states[at, half]
             to_new = carried * (1 - update) * (1 - new * new)
@@ -93,8 +100,9 @@ def gradients(net: dict[str, np.ndarray], windows: np.ndarray, labels: np.ndarra
     return loss, grads
 
 
-def train(texts: list[str], labels: list[int], languages: int, steps: int = 300, batch: int = 256) -> dict[str, np.ndarray]:
-    """Fit the network to labelled texts with Adam."""
+def train(texts: list[str], labels: list[int], languages: int, batch: int = 256) -> dict[str, np.ndarray]:
+    """Fit the network to labelled texts with Adam, in more steps for more languages."""
+    steps = max(300, 3 * languages)
     encoded = [t.encode() for t in texts]
     windows, starts = _windows(encoded)
     owner = np.repeat(np.array(labels), np.diff(np.append(starts, len(windows))))
@@ -153,29 +161,32 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def label_languages(docs: DataFrame, per_language: int = 600, max_languages: int = 100) -> DataFrame:
+def label_languages(docs: DataFrame, per_language: int = 600) -> DataFrame:
     """Predict the language of every document from its text alone.
 
-    Training takes about ``per_language`` documents of each of the (at most
-    ``max_languages``) most frequent values of ``lang``, and up to 1,000
-    characters of each; documents that :func:`held_out` marks are left out. The
+    Training takes about ``per_language`` documents of every value of ``lang``
+    (fewer of each if there are over 100 values), and up to 1,000 characters from
+    anywhere in each; documents that :func:`held_out` marks are left out. The
     prediction reads whole texts. Columns: ``doc_id``, ``held_out``,
     ``lang_pred``, ``score``. A text that is null or has no letter is ``und``
     with score 0, and so is every text if no document has a label. Repeated rows
     are labelled alike.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-    common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    languages = sorted(r["lang"] for r in common)
-    draw = (F.xxhash64("doc_id", F.lit("sample")).bitwiseAND(F.lit((1 << 40) - 1)) / float(1 << 40)).alias("draw")
-    wanted = F.create_map(*[F.lit(x) for r in common for x in (r["lang"], per_language / r["count"])]) if common else None
+    found = labelled.groupBy("lang").count().orderBy("lang").collect()
+    languages = [r["lang"] for r in found]
     net = new_network(1)
-    if common:
-        at = F.greatest(F.lit(1), F.floor(draw * (F.char_length("text") - 1000)).cast("int"))
-        rows = labelled.where(draw < F.coalesce(F.try_element_at(wanted, F.col("lang")), F.lit(0.0)))
+    if found:
+        wanted = min(per_language, max(LEAST_SAMPLE, SAMPLE // len(found)))
+        shares = docs.sparkSession.createDataFrame([(r["lang"], wanted / r["count"]) for r in found], "lang string, share double")
+        # Where an excerpt begins must not depend on the draw that chose its document.
+        draw, place = (F.xxhash64("doc_id", F.lit(x)).bitwiseAND(F.lit((1 << 40) - 1)) / float(1 << 40) for x in ("sample", "excerpt"))
+        at = F.greatest(F.lit(1), F.floor(place * (F.char_length("text") - 998)).cast("int"))
+        rows = labelled.join(F.broadcast(shares), "lang").where(draw < F.col("share"))
         sample = rows.select("lang", F.substring(F.col("text"), at, F.lit(1000)).alias("text")).orderBy("lang", "text").collect()
         if sample:
-            net = train([r["text"] for r in sample], [languages.index(r["lang"]) for r in sample], len(languages))
+            number = {lang: k for k, lang in enumerate(languages)}
+            net = train([r["text"] for r in sample], [number[r["lang"]] for r in sample], len(languages))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(
         _labeller(net, languages or [UNDETERMINED]), f"doc_id {kind}, held_out boolean, lang_pred string, score double"

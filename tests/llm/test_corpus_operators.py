@@ -306,6 +306,21 @@ def test_languages_are_told_apart_on_held_out_documents(spark):
     assert (by_id[1000]["lang_pred"], by_id[1001]["lang_pred"]) == ("und", "und") and len(got) == len(rows)
 
 
+def test_every_label_is_learned_from_all_parts_of_texts(spark, monkeypatch):
+    # Made-up languages of three words each; the long text says where it is by digits.
+    draw, seen = random.Random(2), []
+    kinds = [_words(5000 + k, 3) for k in range(120)]
+    rows = [(k, " ".join(draw.choices(kinds[k % 120], k=30)), f"l{k % 120:03}") for k in range(2400)]
+    got = language_id.label_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    right = Counter(rows[r["doc_id"]][2] for r in got if r["lang_pred"] == rows[r["doc_id"]][2])
+    assert len(right) > 115 and sum(right.values()) > 0.9 * len(rows)
+    monkeypatch.setattr(language_id, "train", lambda texts, labels, languages: seen.extend(texts) or language_id.new_network(languages))
+    long_text = "".join(f"{k:05}" for k in range(2000))
+    language_id.label_languages(spark.createDataFrame([(k, long_text, "xx") for k in range(2000)], "doc_id long, text string, lang string"), 60)
+    places = [long_text.index(t) for t in seen]
+    assert min(places) < 2000 and max(places) > 7000
+
+
 def test_gradients_match_finite_differences():
     net = {k: v.astype(np.float64) for k, v in language_id.new_network(3).items()}
     windows = np.random.default_rng(1).integers(1, 255, (4, language_id.WINDOW)).astype(np.uint8)
