@@ -48,6 +48,15 @@ def lower_ascii(text: Column) -> Column:
     return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, upper, lower))
 
 
+def folding_table(kept: str) -> bytes:
+    """A table for ``bytes.translate`` that lower-cases A-Z in UTF-8 text.
+
+    ASCII characters outside ``kept`` become spaces; all others stay.
+    """
+    folded = [chr(c).lower() for c in range(128)]
+    return bytes(ord(c) if c in kept else 32 for c in folded) + bytes(range(128, 256))
+
+
 def running_total(df: DataFrame, key: str, order: list[str], size: str, name: str, rows: int) -> DataFrame:
     """Add the total ``size`` of the rows that precede each row within its key.
 
@@ -67,6 +76,20 @@ def running_total(df: DataFrame, key: str, order: list[str], size: str, name: st
     return ranked.withColumn(name, before).select(*df.columns, name)
 
 
+def ranked(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Number all rows from 1 in the given order, without sorting them in one task.
+
+    Rows are dealt out by ranges of the order. Each range numbers its own rows
+    and adds the sizes of the ranges before it.
+    """
+    ranges = stored(df.repartitionByRange(*order).withColumn("range_id", F.spark_partition_id()), "ranges")
+    earlier = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("range_id").agg(F.count("*").alias("rows"))
+    starts = sizes.select("range_id", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"))
+    within = F.row_number().over(Window.partitionBy("range_id").orderBy(*order))
+    return ranges.join(small_side(starts, 12), "range_id").withColumn(name, F.col("rows_before") + within).select(*df.columns, name)
+
+
 def small_side(df: DataFrame, row_bytes: int | Column, limit: int = 32 << 20) -> DataFrame:
     """Hint a stored table for broadcast if it is small; else leave it to a shuffle.
 
