@@ -130,8 +130,7 @@ def test_repeated_passages_match_brute_force(docs, texts, monkeypatch, passages)
 def test_remembered_words_give_the_tokenizer_s_own_ids(texts, name):
     content = tokenizer_json(name)
     direct = Tokenizer.from_str(content)
-    direct.encode_special_tokens = True
-    odd = ["a\tb c", "x\u2003y z", "it's  <|endoftext|> 12 345\n\n", "\x85a b", "e\u0301 \u0301a", "\n", "ΑΣ ΑΣ"]
+    odd = ["the <|ENDOFTEXT|> tea", "tea, \u2013, (tea)... e\u0301, \u4e2d. dogs' it's, 4\u00b2) \u00ff! \n, \n.tea", "a,\nb,", ", a","a\tb c", "x\u2003y z", "it's  <|endoftext|> 12 345\n\n", "\x85a b", "e\u0301 \u0301a", "\n", "ΑΣ ΑΣ"]
     some = [t or "" for t in texts.values()] + odd
     encoder = TextEncoder(content)
     for text, ids in zip(some, encoder.encode(some), strict=True):
