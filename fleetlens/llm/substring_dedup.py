@@ -217,7 +217,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     repeated = small_side(stored(repeated, "repeated-anchors"), 8)
     wanted = anchors.select("d1", "d2", F.explode(F.array_distinct("anchors")).alias("anchor")).join(repeated, "anchor")
     wanted = stored(wanted.groupBy("d1", "d2").agg(F.collect_list("anchor").alias("anchors")), "document-anchors")
-    near = rows.select("d1", "d2", "text").join(small_side(wanted, 16 + 8 * F.size("anchors"), 64 << 20), ["d1", "d2"])
+    # Texts are shuffled to their anchors, and later to their runs, at every size of
+    # the corpus: both grow with it, and a hash table of them saves sorting the texts.
+    near = rows.select("d1", "d2", "text").join(wanted.hint("shuffle_hash"), ["d1", "d2"])
     passages = stored(
         near.mapInArrow(_cut_passages, "d1 long, d2 long, anchor long, passage long, start int, windows int, words binary"), "passages"
     )
@@ -230,7 +232,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         found = found.unionByName(_match_by_hash(distinct.join(small_side(crowded, 8), "anchor")))
     runs = passages.select("d1", "d2", "start", "anchor", "passage").join(found, ["anchor", "passage"])
     runs = stored(runs.groupBy("d1", "d2").agg(F.collect_set(F.struct("start", "bits")).alias("runs")), "repeated-runs")
-    return rows.join(small_side(runs, 16 + 32 * F.size("runs"), 64 << 20), ["d1", "d2"], "left").select("doc_id", "text", "runs").mapInArrow(
+    return rows.join(runs.hint("shuffle_hash"), ["d1", "d2"], "left").select("doc_id", "text", "runs").mapInArrow(
         _remove, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept_text string"
     )
 
