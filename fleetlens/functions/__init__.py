@@ -11,6 +11,7 @@ from fleetlens.functions.columns import (
     period_start,
     round_half_away,
     safe_divide,
+    number_as_sent,
     scalar_text,
     to_bigint,
     to_boolean,
@@ -31,6 +32,7 @@ __all__ = [
     "period_start",
     "round_half_away",
     "safe_divide",
+    "number_as_sent",
     "scalar_text",
     "to_bigint",
     "to_boolean",

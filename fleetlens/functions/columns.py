@@ -6,6 +6,7 @@ whole-stage code generation; none is a Python UDF.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -16,6 +17,8 @@ from pyspark.sql import types as T
 _NESTED_PREFIXES = ("{", "[")
 # Decimal numbers with optional sign, fraction and exponent.
 _NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+# How a number with a point or an exponent reads after parsing.
+_REWRITTEN_NUMBER = r"^-?\d+\.\d+(E-?\d+)?\z"
 # Whole numbers with optional sign.
 _INTEGER_TEXT = r"^[+-]?\d+\z"
 # ISO-8601 UTC datetime: date, 'T', time, optional fraction, then 'Z'.
@@ -64,6 +67,20 @@ def scalar_text(document: Column, data: Column, key: str) -> Column:
     ).otherwise(text)
 
 
+def number_as_sent(text: Column, data: Column, key: str) -> Column:
+    """The text of a top-level member, with a number spelled as in the document.
+
+    Parsing rewrites numbers that have a point or an exponent: 1.10 becomes 1.1.
+    Such a text is replaced by the document's own spelling: the first number
+    under that key, at any depth, that is equal to it. Text in quotes stays.
+    """
+    pattern = rf'"{re.escape(key)}"\s*:\s*(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)\s*[,}}]'
+    value = text.try_cast(T.DoubleType())
+    sent = F.filter(F.regexp_extract_all(data, F.lit(pattern), F.lit(1)), lambda number: number.try_cast(T.DoubleType()) == value)
+    quoted = F.schema_of_variant(F.variant_get(F.try_parse_json(data), f"$.{key}", "variant")) == "STRING"
+    return F.when(text.rlike(_REWRITTEN_NUMBER) & ~quoted, F.coalesce(F.get(sent, 0), text)).otherwise(text)
+
+
 def clean_text(col: Column, lower: bool = True, empty_to_null: bool = True) -> Column:
     """Trim Unicode white space at both ends, optionally lowercase and null out ''."""
     out = F.btrim(col, F.lit(WHITE_SPACE))

@@ -23,7 +23,7 @@ from fleetlens.plans import build as model
 from fleetlens.plans.build import Build
 from fleetlens.plans.intermediate import rate_gaps
 from fleetlens.plans.pipeline import development_config, run_build
-from fleetlens.sources import new_run_dir, publish_view, read_fx_quotes, read_raw, write_table
+from fleetlens.sources import new_run_dir, publish_view, read_fx_quotes, read_raw, read_table, write_table
 from fleetlens.streaming import read_staged, start_staging
 
 
@@ -55,9 +55,7 @@ def _lazy(spark: SparkSession, raw_dir: str, name: str, hubs: tuple[str, ...] =
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh run folder and return the stored table."""
-    path = f"{new_run_dir(spark, 'fleetlens-check')}/{name}"
-    write_table(df, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_table(df, f"{new_run_dir(spark, 'fleetlens-check')}/{name}"))
 
 
 def _published(spark: SparkSession, raw_dir: str, name: str, hubs: tuple[str, ...] = ()) -> DataFrame:
@@ -491,10 +489,9 @@ def latest_documents(
     read from it.
     """
     records = read_raw(spark, raw_dir, table)
-    state = spark.read.parquet(previous) if previous else records.limit(0)
+    state = read_table(spark, previous) if previous else records.limit(0)
     path = out or f"{new_run_dir(spark, 'fleetlens-documents')}/{table}_state"
-    write_table(merge_batch(state, records), path)
-    return live_documents(spark.read.parquet(path))
+    return live_documents(spark.read.parquet(write_table(merge_batch(state, records), path)))
 
 
 def incremental_staging(spark: SparkSession, raw_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -9,8 +9,10 @@ from fleetlens.operators.tables import (
     live_documents,
     merge_batch,
     merge_on,
+    newest_rows,
     recent_rows,
     rolling_distinct_count,
+    spread_nulls,
     trailing_sum,
     zero_fill,
 )
@@ -24,8 +26,10 @@ __all__ = [
     "live_documents",
     "merge_batch",
     "merge_on",
+    "newest_rows",
     "recent_rows",
     "rolling_distinct_count",
+    "spread_nulls",
     "trailing_sum",
     "zero_fill",
 ]

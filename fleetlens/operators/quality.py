@@ -10,10 +10,10 @@ checks are one grouped count each; reference checks are one anti join each.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,8 @@ ACCEPTED_VALUES = "accepted_values"
 REFERENCES = "references"
 UNIQUE_TOGETHER = "unique_together"
 EXPRESSION = "expression"
+# Checks that look at one row at a time.
+ROW_RULES = (NOT_NULL, ACCEPTED_VALUES, EXPRESSION)
 
 
 def not_null(df: DataFrame, col: str) -> DataFrame:
@@ -155,12 +157,28 @@ def _stacked(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return counts.selectExpr(f"stack({len(checks)}, {pairs}) AS (check_id, violations)")
 
 
+def row_rule_counts(checks: Sequence[Check]) -> list[Column]:
+    """One count of failing rows per not-null, accepted-value or expression check."""
+    return [F.expr(f"count_if({_row_rule_failure(c)}) AS c{i}") for i, c in enumerate(checks)]
+
+
 def _row_rules(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Not-null, accepted-value and expression checks of one table in one pass."""
-    counts = df.selectExpr(
-        *[f"count_if({_row_rule_failure(c)}) AS c{i}" for i, c in enumerate(checks)]
-    )
-    return _stacked(counts, checks)
+    """The row rules of one table in one pass."""
+    return _stacked(df.select(*row_rule_counts(checks)), checks)
+
+
+def write_counted(df: DataFrame, checks: Sequence[Check], write: Callable[[DataFrame], str]) -> tuple[str, dict[str, int]]:
+    """Write a table and count its row rules' failures on the way.
+
+    Returns what ``write`` returns and the violations per check id. The counts
+    are taken as the rows pass, so the table is not scanned again for them.
+    """
+    rules = [c for c in checks if c.kind in ROW_RULES]
+    if not rules:
+        return write(df), {}
+    seen = Observation()
+    written = write(df.observe(seen, *row_rule_counts(rules)))
+    return written, {c.check_id: seen.get[f"c{i}"] for i, c in enumerate(rules)}
 
 
 def _uniqueness(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -225,7 +243,7 @@ def checked_columns(table: str, columns: Sequence[str], checks: Sequence[Check])
 
 
 def audit(
-    spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check]
+    spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check], counted: Mapping[str, int] | None = None
 ) -> DataFrame:
     """Violation count, severity and status of every check.
 
@@ -233,13 +251,17 @@ def audit(
     repeated values or combinations for uniqueness checks. Status is
     ``pass`` with no violations, else ``fail`` (severity error) or ``warn``.
     Each table is scanned once for its row rules and once for its
-    uniqueness checks; each parent key is joined once.
+    uniqueness checks; each parent key is joined once. ``counted`` has the
+    violations of checks that were counted before, which need no scan.
     """
+    counted = dict(counted or {})
     row_rules: dict[str, list[Check]] = {}
     uniqueness: dict[str, list[Check]] = {}
     references_by_parent: dict[tuple[str, str], list[Check]] = {}
     for check in checks:
-        if check.kind in (NOT_NULL, ACCEPTED_VALUES, EXPRESSION):
+        if check.check_id in counted:
+            continue
+        if check.kind in ROW_RULES:
             row_rules.setdefault(check.table, []).append(check)
         elif check.kind in (UNIQUE, UNIQUE_TOGETHER):
             uniqueness.setdefault(check.table, []).append(check)
@@ -253,6 +275,8 @@ def audit(
         _orphans([(c, tables[c.table]) for c in cs], tables[parent], key)
         for (parent, key), cs in references_by_parent.items()
     ]
+    if counted:
+        parts.append(spark.createDataFrame(list(counted.items()), "check_id string, violations long"))
     catalog = _check_catalog(spark, checks)
     if not parts:
         return catalog.withColumn("violations", F.lit(0).cast(T.LongType())).withColumn("status", F.lit("pass"))

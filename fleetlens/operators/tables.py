@@ -132,6 +132,26 @@ def trailing_sum(col: str, rows: int, order_by: str, partition_by: Sequence[str]
     return F.sum(col).over(w.rowsBetween(1 - rows, 0))
 
 
+def spread_nulls(key: Column, among: Column) -> Column:
+    """A text key for the left side of a left join, with NULLs dealt out evenly.
+
+    Rows without a key match nothing, but a shuffle sends all of them to one
+    partition. Here each gets a key that no row of the other side has, made of a
+    hash of ``among``, so they spread like any others.
+    """
+    return F.coalesce(key, F.concat(F.lit("\x00"), F.xxhash64(among).cast("string")))
+
+
+def newest_rows(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """One row per non-NULL ``key``: the greatest by ``order``, then by its values.
+
+    Select the columns you need first: all of them travel with the maximum.
+    """
+    others = [c for c in rows.columns if c not in (key, *order)]
+    newest = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(*order, *others)).alias("newest"))
+    return newest.select(key, "newest.*").select(rows.columns)
+
+
 def latest_versions(
     records: DataFrame, key: str = "document_id", order_col: str = "timestamp"
 ) -> DataFrame:

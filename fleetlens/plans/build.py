@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import os
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.config import RunConfig, configure_session
-from fleetlens.operators.tables import recent_rows
+from fleetlens.operators.quality import Check, write_counted
+from fleetlens.operators.tables import newest_rows, recent_rows
 from fleetlens.plans import dimensions, facts, intermediate, marts, reports
 from fleetlens.plans.staging import ENTITIES, select_entity_rows, stage, stage_fx_quotes
 from fleetlens.sources import new_run_dir, read_fx_quotes, read_raw, sla_targets, write_table
@@ -60,6 +61,7 @@ INTERMEDIATE_TABLES = (
 DIMENSION_TABLES = ("dates_dim", "cities_dim", "promotions_dim", "users_dim", "vehicles_dim")
 FACT_TABLES = (
     "rentals_fact",
+    "current_rentals",
     "rental_totals",
     "support_tickets_fact",
     "incidents_fact",
@@ -102,6 +104,7 @@ class Build:
         config: RunConfig | None = None,
         store_dir: str | None = None,
         store: tuple[str, ...] | None = None,
+        checks: Sequence[Check] = (),
     ):
         self.spark = configure_session(spark)
         self.raw_dir = raw_dir
@@ -110,6 +113,9 @@ class Build:
         if store_dir is None and store:
             store_dir = new_run_dir(self.spark, "fleetlens-build")
         self.store_dir = store_dir
+        # Row rules of stored tables are counted while the tables are written.
+        self.checks = checks
+        self.violations: dict[str, int] = {}
         self._tables: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
         self._guard = threading.Lock()
@@ -140,8 +146,10 @@ class Build:
                 raise KeyError(f"unknown table: {name}")
             if self.store_dir is not None and name in self.store:
                 path = os.path.join(self.store_dir, name)
-                write_table(df, path)
-                df = self.spark.read.parquet(path)
+                rules = [c for c in self.checks if c.table == name]
+                version, found = write_counted(df, rules, lambda table: write_table(table, path))
+                self.violations.update(found)
+                df = self.spark.read.parquet(version)
             self._tables[name] = df
         return self._tables[name]
 
@@ -266,6 +274,24 @@ def _rentals_fact(b: Build) -> DataFrame:
     )
 
 
+@_builds("current_rentals")
+def _current_rentals(b: Build) -> DataFrame:
+    """The rental fact of the newest rows alone: one row per rental.
+
+    Each input is reduced before the joins, so the multiplied fact is not read.
+    """
+    version = ("updated_at", "ingestion_timestamp")
+    return facts.rentals_fact(
+        newest_rows(b.rental_base, "rental_id", *version),
+        newest_rows(b.vehicles_enriched, "vehicle_id", *version),
+        newest_rows(b.rental_payments, "rental_id"),
+        newest_rows(b.rental_ratings, "rental_id"),
+        newest_rows(b.rental_issues, "rental_id"),
+        newest_rows(b.users_enriched, "user_id", *version),
+        b.fx_daily_rates,
+    )
+
+
 @_builds("rental_totals")
 def _rental_totals(b: Build) -> DataFrame:
     return facts.rental_totals(
@@ -369,12 +395,12 @@ def _rentals_explorer(b: Build) -> DataFrame:
 
 @_builds("tickets_explorer")
 def _tickets_explorer(b: Build) -> DataFrame:
-    return marts.tickets_explorer(b.support_tickets_fact, b.rentals_fact)
+    return marts.tickets_explorer(b.support_tickets_fact, b.current_rentals)
 
 
 @_builds("incidents_explorer")
 def _incidents_explorer(b: Build) -> DataFrame:
-    return marts.incidents_explorer(b.incidents_fact, b.rentals_fact)
+    return marts.incidents_explorer(b.incidents_fact, b.current_rentals)
 
 
 @_builds("package_revenue")

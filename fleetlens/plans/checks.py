@@ -312,13 +312,3 @@ def bind(checks: list[Check], as_of: dt.date, now_local: dt.datetime) -> list[Ch
             c = Check(c.table, c.kind, target, c.values, c.severity, declared=c.target)
         out.append(c)
     return out
-
-
-def run_audit(
-    spark: SparkSession,
-    tables: Mapping[str, DataFrame],
-    as_of: dt.date,
-    now_local: dt.datetime,
-) -> DataFrame:
-    """The audit report of every declared check over ``tables``."""
-    return audit(spark, tables, bind(declared_checks(), as_of, now_local))

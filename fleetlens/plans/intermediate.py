@@ -305,11 +305,16 @@ def rental_payments(
     """
     rates = fx_lookup(fx)
     ends = _rental_end_dates(base)
-
-    paid = payments.join(ends, payments["rental_id"] == ends["r_rental_id"], "left").join(
-        rates,
-        (F.col("r_end_date") == F.col("fx_date")) & (F.col("currency") == F.col("fx_currency")),
-        "left",
+    # Refunds are added up by payment first, so the payments are read only once.
+    returned = refunds.groupBy(F.col("payment_id").alias("returned_id")).agg(F.sum("amount").alias("returned"))
+    paid = (
+        payments.join(returned, payments["payment_id"] == returned["returned_id"], "left")
+        .join(ends, payments["rental_id"] == ends["r_rental_id"], "left")
+        .join(
+            rates,
+            (F.col("r_end_date") == F.col("fx_date")) & (F.col("currency") == F.col("fx_currency")),
+            "left",
+        )
     )
     eur = to_eur(F.col("amount"), F.col("fx_rate"))
     succeeded = F.col("status") == "succeeded"
@@ -322,25 +327,16 @@ def rental_payments(
         sum_if(F.col("status") == "failed").alias("p_failed"),
         sum_if(succeeded & (F.col("method") == "wallet")).alias("p_wallet"),
         sum_if(succeeded & (F.col("method") == "card")).alias("p_card"),
+        F.sum(to_eur(F.col("returned"), F.col("fx_rate"))).alias("f_refunded"),
     )
-
-    pay = payments.select(
-        F.col("payment_id").alias("pay_payment_id"),
-        F.col("rental_id").alias("pay_rental_id"),
-        F.col("currency").alias("pay_currency"),
-    )
-    refunded = (
-        refunds.join(pay, refunds["payment_id"] == pay["pay_payment_id"], "inner")
-        .join(ends, F.col("pay_rental_id") == F.col("r_rental_id"), "left")
-        .join(
-            rates,
-            (F.col("r_end_date") == F.col("fx_date"))
-            & (F.col("pay_currency") == F.col("fx_currency")),
-            "left",
-        )
-    )
-    f = refunded.groupBy(F.col("pay_rental_id").alias("rental_id")).agg(
-        F.sum(to_eur(F.col("amount"), F.col("fx_rate"))).alias("f_refunded")
+    # Payments without a rental and their refunds match nothing, not even each
+    # other, so they are two rows.
+    apart = F.col("rental_id").isNull() & F.col("f_refunded").isNotNull()
+    parts = F.explode(F.when(apart, F.array(F.lit("paid"), F.lit("refunded"))).otherwise(F.array(F.lit("both")))).alias("part")
+    p = p.select("*", parts).select(
+        "rental_id",
+        *[F.when(F.col("part") != "refunded", F.col(c)).alias(c) for c in ("p_paid", "p_failed", "p_wallet", "p_card")],
+        F.when(F.col("part") != "paid", F.col("f_refunded")).alias("f_refunded"),
     )
 
     promo = promotions.select(
@@ -364,7 +360,7 @@ def rental_payments(
         )
     )
 
-    merged = merge_on(["rental_id"], p, d, f)
+    merged = merge_on(["rental_id"], p, d)
     paid_amt = F.coalesce("p_paid", F.lit(0.0))
     refunded_amt = F.coalesce("f_refunded", F.lit(0.0))
     discount_amt = F.coalesce("d_discount", F.lit(0.0))

@@ -23,18 +23,8 @@ UPSTREAM: dict[str, tuple[str, ...]] = {
     **{name: () for name in _STAGED},
     "dates_dim": (),
     "fx_daily_rates": ("stage_fx_rates",),
-    "users_enriched": ("stage_users", "stage_cities", "stage_countries", "stage_markets"),
-    "vehicles_enriched": ("stage_vehicles", "stage_vehicle_models", "stage_vehicle_fleets", "stage_cities"),
-    "rental_base": ("stage_rentals", "stage_reservations", "stage_trip_packages", "stage_cities", "stage_countries"),
-    "rental_cost_eur": ("rental_base", "fx_daily_rates"),
-    "rental_payments": ("stage_payments", "stage_refunds", "stage_promotions", "rental_base", "fx_daily_rates"),
-    "rental_ratings": ("stage_rental_ratings", "rental_base"),
-    "cities_dim": ("stage_cities", "stage_countries", "stage_markets"),
     "promotions_dim": ("stage_promotions",),
-    "users_dim": ("users_enriched",),
-    "vehicles_dim": ("vehicles_enriched",),
     "incidents_fact": ("stage_incidents",),
-    "rental_promotions_fact": ("stage_promotions", "rental_base", "fx_daily_rates"),
     "check_not_null": ("stage_rentals",),
     "check_unique": ("stage_rentals",),
     "check_accepted_values": ("stage_payments",),

@@ -19,6 +19,7 @@ from fleetlens.functions import (
     instant_to_local,
     iso_to_local,
     parse_document,
+    number_as_sent,
     scalar_text,
     to_bigint,
     to_boolean,
@@ -393,7 +394,10 @@ def stage(raw: DataFrame, entity: Entity, timezone: str) -> DataFrame:
         if field.kind == CREATED_DATE:
             columns.append(F.to_date(created_at).alias(field.name))
             continue
-        col = _typed(field, texts[field.json_key], timezone)
+        text = texts[field.json_key]
+        if field.kind in (TEXT, CLEAN, TRIM):
+            text = number_as_sent(text, F.col("data"), field.json_key)
+        col = _typed(field, text, timezone)
         if field.name == "created_at":
             created_at = col
         columns.append(col.alias(field.name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 from urllib.parse import urlparse
@@ -42,12 +43,32 @@ def new_run_dir(spark: SparkSession, prefix: str) -> str:
     return os.path.join(shared_dir(spark), f"{prefix}-{uuid.uuid4().hex}")
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace a stored table in full."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Store a table anew, as a version of its own below ``path``; returns its folder.
+
+    Readers of :func:`read_table` go on with the version before until the new one
+    is complete, so a run that stops halfway changes nothing for them. Earlier
+    versions stay; remove them by the age in their names when nobody reads them.
+    """
+    written = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    version = f"{path}/version={written}-{uuid.uuid4().hex[:8]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(version)
+    return version
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a stored table, or a plain Parquet folder.
+
+    A version is complete once Spark has put its success marker there, the last
+    step of a write.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    complete = [found.getPath().getParent().toString() for found in store.globStatus(pattern) or ()]
+    return spark.read.parquet(max(complete, default=path))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -14,7 +14,6 @@ from fleetlens.functions.columns import parse_document, round_half_away, to_bigi
 from fleetlens.plans.build import Build
 from fleetlens.plans.facts import promotion_daily_metrics, rental_totals, user_daily_metrics, vehicle_daily_metrics
 from fleetlens.plans.intermediate import rate_gaps
-from fleetlens.plans.marts import tickets_explorer
 
 DAY = dt.date(2025, 3, 1)
 
@@ -106,16 +105,18 @@ def test_documents_merge_into_an_earlier_state(spark, raw_with_part_files, tmp_p
     assert sorted(map(str, merged.collect())) == sorted(map(str, jobs.latest_documents(spark, whole).collect()))
 
 
-def test_explorer_shows_each_ticket_once_with_the_newest_rental_version(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    fact = jobs.rentals_fact(spark, folder)
-    tickets = jobs.support_tickets_fact(spark, folder)
-    seen = tickets_explorer(tickets, fact)
-    assert seen.count() == tickets.count()
-    newest = {r[0]: r[1] for r in fact.groupBy("rental_id").agg(F.max_by("rental_status", F.struct("updated_at"))).collect()}
-    ties = fact.groupBy("rental_id", "updated_at").agg(F.count_distinct("rental_status").alias("n")).where("n > 1").count()
-    wrong = [r for r in seen.where("rental_id is not null and rental_status is not null").collect() if newest[r["rental_id"]] != r["rental_status"]]
-    assert len(wrong) <= ties
+def test_explorers_show_each_record_once_with_the_newest_rental_version(spark, data_root):
+    build = Build(spark, os.path.join(data_root, "sf0.001"), store=("rental_base", "support_tickets_fact"))
+    newest = {}
+    for r in build.rental_base.where("rental_id is not null").collect():
+        version = (str(r["updated_at"] or ""), str(r["ingestion_timestamp"]))
+        newest[r["rental_id"]] = max(newest.get(r["rental_id"], ((), "")), (version, r["rental_status"] or ""))
+    tickets, incidents = build.tickets_explorer.collect(), build.incidents_explorer.collect()
+    assert "rentals_fact" not in build._tables
+    assert len(tickets) == build.support_tickets_fact.count() and len(incidents) == build.incidents_fact.count()
+    linked = [r for r in tickets + incidents if r["rental_id"] in newest]
+    assert len(linked) > 10 and all((r["rental_status"] or "") == newest[r["rental_id"]][1] for r in linked)
+    assert all(r["rental_status"] is None for r in tickets + incidents if r["rental_id"] not in newest)
 
 
 def test_daily_sums_count_every_combination_of_versions(spark):

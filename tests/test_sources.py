@@ -7,12 +7,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.sources import (
     SLA_TARGET_HOURS,
     new_run_dir,
     read_sla_targets,
     sla_targets,
+    read_table,
     write_table,
 )
 from fleetlens.sources.sinks import on_every_node
@@ -31,10 +33,22 @@ def test_write_table_replaces_in_full_and_can_partition(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = os.path.join(folder, "t")
     rows = [(dt.date(2024, 7, 1), 1), (dt.date(2024, 7, 2), 2)]
-    write_table(spark.createDataFrame(rows, "date date, n int"), path, partition_by=("date",))
-    assert {"date=2024-07-01", "date=2024-07-02"} <= set(os.listdir(path))
+    version = write_table(spark.createDataFrame(rows, "date date, n int"), path, partition_by=("date",))
+    assert {"date=2024-07-01", "date=2024-07-02"} <= set(os.listdir(version))
     write_table(spark.createDataFrame(rows[:1], "date date, n int"), path)
-    assert spark.read.parquet(path).count() == 1
+    assert read_table(spark, path).count() == 1
+
+
+def test_a_write_that_stops_halfway_leaves_the_table_as_it_was(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
+    write_table(spark.range(5), path)
+    broken = spark.range(0, 1000, 1, 4).select(F.when(F.col("id") < 900, F.col("id")).otherwise(F.raise_error(F.lit("stop"))).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        write_table(broken, path)
+    assert len([d for d in os.listdir(path) if d.startswith("version=")]) == 2
+    assert read_table(spark, path).count() == 5
+    write_table(spark.range(7), path)
+    assert read_table(spark, path).count() == 7 and read_table(spark, path).columns == ["id"]
 
 
 def test_run_folders_are_fresh_and_below_the_shared_folder(spark):
