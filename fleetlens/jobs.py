@@ -13,12 +13,14 @@ returned as lazy plans.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import quality
 from fleetlens.operators.tables import live_documents, merge_batch, recent_rows
-from fleetlens.config import RunConfig
+from fleetlens.config import DEFAULT_AS_OF, RunConfig
 from fleetlens.plans import build as model
 from fleetlens.plans.build import Build
 from fleetlens.plans.intermediate import rate_gaps
@@ -432,6 +434,46 @@ def fleet_availability(
     return _stored(spark, raw_dir, "fleet_availability", (), config, out_dir)
 
 
+def vehicle_conflicts(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Rentals of one vehicle that overlap in time: double bookings and late returns."""
+    return _stored(spark, raw_dir, "vehicle_conflicts", (), config, out_dir)
+
+
+def user_history(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Each user's status and city as dated periods."""
+    return _stored(spark, raw_dir, "user_history", (), config, out_dir)
+
+
+def payment_reconciliation(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Each completed rental's charge against payments and refunds."""
+    return _stored(spark, raw_dir, "payment_reconciliation", (), config, out_dir)
+
+
+def payload_changes(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Every key and value type that each source has sent, with its first and last date."""
+    return _stored(spark, raw_dir, "payload_changes", (), config, out_dir)
+
+
+def demand_forecast(
+    spark: SparkSession, raw_dir: str, config: RunConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Expected rentals per city and day for the four weeks after the run date.
+
+    The default run date lies four weeks before the usual one, so that the
+    forecast can be compared with what happened.
+    """
+    config = config or RunConfig(as_of=DEFAULT_AS_OF - dt.timedelta(days=28))
+    return _stored(spark, raw_dir, "demand_forecast", (), config, out_dir)
+
+
 # -- whole runs ----------------------------------------------------------------
 
 

@@ -16,13 +16,15 @@ from __future__ import annotations
 import os
 import threading
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.config import RunConfig, configure_session
 from fleetlens.operators.quality import Check, write_counted
 from fleetlens.operators.tables import newest_rows, recent_rows
-from fleetlens.plans import dimensions, facts, intermediate, marts, reports
+from fleetlens.plans import dimensions, facts, intermediate, marts, monitoring, reports
 from fleetlens.plans.staging import ENTITIES, select_entity_rows, stage, stage_fx_quotes
 from fleetlens.sources import new_run_dir, read_fx_quotes, read_raw, sla_targets, write_table
 
@@ -403,16 +405,51 @@ def _incidents_explorer(b: Build) -> DataFrame:
     return marts.incidents_explorer(b.incidents_fact, b.current_rentals)
 
 
+def _current(b: Build, name: str) -> DataFrame:
+    """One staged row per entity that is not deleted: its newest record."""
+    entity = ENTITIES[name]
+    return stage(reports.current_records(b.raw(entity.source), entity), entity, b.config.timezone)
+
+
+def _current_geography(b: Build) -> DataFrame:
+    return intermediate.city_geography(_current(b, "city"), _current(b, "country"), _current(b, "market"))
+
+
 @_builds("package_revenue")
 def _package_revenue(b: Build) -> DataFrame:
-    def current(name: str) -> DataFrame:
-        entity = ENTITIES[name]
-        return stage(reports.current_records(b.raw(entity.source), entity), entity, b.config.timezone)
+    inputs = [_current(b, name) for name in ("rental", "payment", "refund", "trip_package")]
+    return reports.package_revenue(*inputs, _current_geography(b), b.fx_daily_rates)
 
-    geography = intermediate.city_geography(current("city"), current("country"), current("market"))
-    return reports.package_revenue(
-        current("rental"), current("payment"), current("refund"), current("trip_package"), geography, b.fx_daily_rates
-    )
+
+@_builds("vehicle_conflicts")
+def _vehicle_conflicts(b: Build) -> DataFrame:
+    return monitoring.vehicle_conflicts(_current(b, "rental"))
+
+
+@_builds("user_history")
+def _user_history(b: Build) -> DataFrame:
+    return monitoring.user_history(stage(b.raw("raw_user"), ENTITIES["user"], b.config.timezone, ("operation", "document_id")))
+
+
+@_builds("payment_reconciliation")
+def _payment_reconciliation(b: Build) -> DataFrame:
+    inputs = [_current(b, name) for name in ("rental", "payment", "refund")]
+    return monitoring.payment_reconciliation(*inputs, _current_geography(b))
+
+
+@_builds("payload_changes")
+def _payload_changes(b: Build) -> DataFrame:
+    parts = []
+    for name in sorted({entity.source for entity in ENTITIES.values()}):
+        raw = b.raw(name)
+        source = F.col("entity") if "entity" in raw.columns else F.lit(name.removeprefix("raw_"))
+        parts.append(raw.select(source.alias("source"), "date", "data"))
+    return monitoring.payload_changes(reduce(DataFrame.unionByName, parts))
+
+
+@_builds("demand_forecast")
+def _demand_forecast(b: Build) -> DataFrame:
+    return monitoring.demand_forecast(_current(b, "rental"), b.config.as_of)
 
 
 @_builds("reservation_funnel")

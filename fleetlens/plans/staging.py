@@ -376,16 +376,16 @@ def select_entity_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     return raw
 
 
-def stage(raw: DataFrame, entity: Entity, timezone: str) -> DataFrame:
+def stage(raw: DataFrame, entity: Entity, timezone: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type one entity's change records: one output row per raw row.
 
     Columns follow the entity's field list, then ``ingestion_timestamp``
-    (the capture instant as local wall clock).
+    (the capture instant as local wall clock), then the raw columns in ``keep``.
     """
     rows = select_entity_rows(raw, entity)
     keys = list(dict.fromkeys(f.json_key for f in entity.fields if f.kind != CREATED_DATE))
     parsed = rows.select(
-        parse_document(F.col("data"), keys).alias("_doc"), "data", "timestamp"
+        parse_document(F.col("data"), keys).alias("_doc"), "data", "timestamp", *keep
     )
     texts = {k: scalar_text(F.col("_doc"), F.col("data"), k) for k in keys}
     columns = []
@@ -402,7 +402,7 @@ def stage(raw: DataFrame, entity: Entity, timezone: str) -> DataFrame:
             created_at = col
         columns.append(col.alias(field.name))
     columns.append(instant_to_local(F.col("timestamp"), timezone).alias("ingestion_timestamp"))
-    return parsed.select(*columns)
+    return parsed.select(*columns, *keep)
 
 
 def stage_fx_quotes(quotes: DataFrame) -> DataFrame:
