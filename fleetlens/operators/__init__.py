@@ -12,6 +12,7 @@ from fleetlens.operators.tables import (
     newest_rows,
     recent_rows,
     rolling_distinct_count,
+    rolling_distinct_counts,
     spread_nulls,
     trailing_sum,
     zero_fill,
@@ -29,6 +30,7 @@ __all__ = [
     "newest_rows",
     "recent_rows",
     "rolling_distinct_count",
+    "rolling_distinct_counts",
     "spread_nulls",
     "trailing_sum",
     "zero_fill",

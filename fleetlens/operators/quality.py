@@ -167,7 +167,7 @@ def _row_rules(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return _stacked(df.select(*row_rule_counts(checks)), checks)
 
 
-def write_counted(df: DataFrame, checks: Sequence[Check], write: Callable[[DataFrame], str]) -> tuple[str, dict[str, int]]:
+def write_counted(df: DataFrame, checks: Sequence[Check], write: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, dict[str, int]]:
     """Write a table and count its row rules' failures on the way.
 
     Returns what ``write`` returns and the violations per check id. The counts

@@ -92,38 +92,40 @@ def forward_fill(
     return filled.where(F.col("_is_day") == 1).drop("_value", "_is_day")
 
 
-def rolling_distinct_count(
-    activity: DataFrame,
-    id_col: str,
-    date_col: str,
-    days: DataFrame,
-    window_days: int,
-    out_col: str,
+def rolling_distinct_counts(
+    activity: DataFrame, id_col: str, date_col: str, days: DataFrame, windows: dict[str, int]
 ) -> DataFrame:
-    """Exact number of distinct ids active in the trailing ``window_days`` days.
-
-    Spark has no distinct window aggregate, and a range self-join pairs every
-    day with every activity row. Instead each distinct (id, day) covers the
-    days from its own day up to the day before that id's next active day,
-    capped at ``window_days - 1`` days ahead. One id's covers never overlap,
-    so exploding them and counting rows per day is exact. The per-id window
-    holds at most one row per active day of that id, so a busy id cannot
-    overload a task. Activity before the first wanted day still counts.
+    """Exact numbers of distinct ids active in trailing windows, all in one run.
+
+    ``windows`` names a column and gives its length in days, the day itself
+    included. Spark has no distinct window aggregate, and a range self-join pairs
+    every day with every activity row. Instead each distinct (id, day) counts from
+    its own day until that id's next active day or the window's end, whichever
+    comes first. One id's stretches never overlap, so a running total of entries
+    and exits is exact, and no row is repeated for the days it covers. Activity
+    before the first wanted day still counts.
     """
-    distinct_days = (
-        activity.where(F.col(id_col).isNotNull() & F.col(date_col).isNotNull())
-        .select(id_col, date_col)
-        .distinct()
-    )
-    w = Window.partitionBy(id_col).orderBy(date_col)
-    with_next = distinct_days.withColumn("_next_day", F.lead(F.col(date_col)).over(w))
-    horizon = F.date_add(F.col(date_col), window_days - 1)
-    cover_end = F.least(horizon, F.coalesce(F.date_sub(F.col("_next_day"), 1), horizon))
-    covered = with_next.select(F.explode(F.sequence(F.col(date_col), cover_end)).alias(date_col))
-    counts = covered.groupBy(date_col).agg(F.count(F.lit(1)).alias(out_col))
-    return days.join(counts, date_col, "left").withColumn(
-        out_col, F.coalesce(F.col(out_col), F.lit(0).cast(T.LongType()))
-    )
+    active = activity.where(F.col(id_col).isNotNull() & F.col(date_col).isNotNull()).select(id_col, F.col(date_col).alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy(id_col).orderBy("day"))
+
+    def step(day: Column, changes: dict[str, int]) -> Column:
+        return F.struct(day.alias("day"), *[F.lit(changes.get(name, 0)).cast(T.LongType()).alias(name) for name in windows])
+
+    exits = [step(F.least(F.date_add("day", length), "following"), {name: -1}) for name, length in windows.items()]
+    steps = active.withColumn("following", following).select(F.inline(F.array(step(F.col("day"), dict.fromkeys(windows, 1)), *exits)))
+    calendar = days.select(F.inline(F.array(step(F.col(date_col), {}))))
+    changes = steps.unionByName(calendar).groupBy("day").agg(*[F.sum(name).alias(name) for name in windows])
+    # One row per day of the data, so a single task can add them up.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = changes.select(F.col("day").alias(date_col), *[F.sum(name).over(so_far).alias(name) for name in windows])
+    return days.join(counts, date_col, "left")
+
+
+def rolling_distinct_count(
+    activity: DataFrame, id_col: str, date_col: str, days: DataFrame, window_days: int, out_col: str
+) -> DataFrame:
+    """Exact number of distinct ids active in the trailing ``window_days`` days."""
+    return rolling_distinct_counts(activity, id_col, date_col, days, {out_col: window_days})
 
 
 def trailing_sum(col: str, rows: int, order_by: str, partition_by: Sequence[str] = ()) -> Column:

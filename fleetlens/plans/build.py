@@ -26,7 +26,7 @@ from fleetlens.operators.quality import Check, write_counted
 from fleetlens.operators.tables import newest_rows, recent_rows
 from fleetlens.plans import dimensions, facts, intermediate, marts, monitoring, reports
 from fleetlens.plans.staging import ENTITIES, select_entity_rows, stage, stage_fx_quotes
-from fleetlens.sources import new_run_dir, read_fx_quotes, read_raw, sla_targets, write_table
+from fleetlens.sources import new_run_dir, read_fx_quotes, read_raw, sla_targets, write_buckets, write_table
 
 # Staged table name for each entity.
 STAGED_TABLES = {
@@ -85,6 +85,9 @@ VIEW_MARTS = ("rentals_explorer", "tickets_explorer", "incidents_explorer")
 STAGED_VIEWS = (*STAGED_TABLES, "stage_fx_rates")
 STORED_TABLES = (*INTERMEDIATE_TABLES, *DIMENSION_TABLES, *FACT_TABLES, *MART_TABLES)
 
+# Tables that several others join by one key, which is the key of their buckets.
+BUCKET_KEYS = {"rental_base": "rental_id"}
+
 _BUILDERS: dict[str, Callable[[Build], DataFrame]] = {}
 
 
@@ -149,12 +152,14 @@ class Build:
             if self.store_dir is not None and name in self.store:
                 path = os.path.join(self.store_dir, name)
                 rules = [c for c in self.checks if c.table == name]
-                version, found = write_counted(df, rules, lambda table: write_table(table, path))
+                df, found = write_counted(df, rules, lambda table: self._write(table, path, BUCKET_KEYS.get(name)))
                 self.violations.update(found)
-                df = self.spark.read.parquet(version)
             self._tables[name] = df
         return self._tables[name]
 
+    def _write(self, df: DataFrame, path: str, bucket_key: str | None) -> DataFrame:
+        return write_buckets(df, path, bucket_key) if bucket_key else self.spark.read.parquet(write_table(df, path))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

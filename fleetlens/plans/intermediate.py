@@ -21,7 +21,7 @@ from fleetlens.functions import (
     round_half_away,
     to_eur,
 )
-from fleetlens.operators.tables import forward_fill, merge_on
+from fleetlens.operators.tables import forward_fill, merge_on, spread_nulls
 
 
 def city_geography(cities: DataFrame, countries: DataFrame, markets: DataFrame) -> DataFrame:
@@ -177,7 +177,7 @@ def rental_base(
 
     start, end = role("start"), role("end")
     joined = (
-        rentals.join(res, rentals["reservation_id"] == res["res_reservation_id"], "left")
+        rentals.join(res, spread_nulls(rentals["reservation_id"], rentals["rental_id"]) == res["res_reservation_id"], "left")
         .join(pkg, rentals["package_id"] == pkg["pkg_package_id"], "left")
         .join(start, rentals["start_city_id"] == start["start_city_key"], "left")
         .join(end, rentals["end_city_id"] == end["end_city_key"], "left")

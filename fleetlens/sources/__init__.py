@@ -11,7 +11,7 @@ from fleetlens.sources.raw import (
     table_path,
 )
 from fleetlens.sources.seeds import SLA_TARGET_HOURS, read_sla_targets, sla_targets
-from fleetlens.sources.sinks import new_run_dir, publish_view, read_table, shared_dir, write_table
+from fleetlens.sources.sinks import new_run_dir, publish_view, read_table, shared_dir, write_buckets, write_table
 
 __all__ = [
     "CHANGE_RECORD_SCHEMA",
@@ -28,6 +28,7 @@ __all__ = [
     "shared_dir",
     "sla_targets",
     "table_path",
+    "write_buckets",
     "write_table",
     "read_table",
 ]

@@ -43,6 +43,11 @@ def new_run_dir(spark: SparkSession, prefix: str) -> str:
     return os.path.join(shared_dir(spark), f"{prefix}-{uuid.uuid4().hex}")
 
 
+def _new_version(path: str) -> str:
+    written = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{path}/version={written}-{uuid.uuid4().hex[:8]}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Store a table anew, as a version of its own below ``path``; returns its folder.
 
@@ -50,8 +55,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     is complete, so a run that stops halfway changes nothing for them. Earlier
     versions stay; remove them by the age in their names when nobody reads them.
     """
-    written = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"{path}/version={written}-{uuid.uuid4().hex[:8]}"
+    version = _new_version(path)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -59,6 +63,21 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return version
 
 
+def write_buckets(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Store a version of a table in buckets by ``key`` and return it.
+
+    Joins and groupings by that key then start from the buckets and don't shuffle
+    the table again, in this session. There are as many buckets as the session has
+    shuffle partitions, so the other side of a join comes in the same division.
+    The files are plain Parquet for :func:`read_table`.
+    """
+    spark, version = df.sparkSession, _new_version(path)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"buckets_{uuid.uuid4().hex}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", version).saveAsTable(name)
+    return spark.table(name)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of a stored table, or a plain Parquet folder.
 

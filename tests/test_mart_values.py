@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.plans import facts, intermediate, marts
+from fleetlens.plans.build import Build
 from fleetlens.sources import sla_targets
 
 RUN = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
@@ -234,6 +236,25 @@ def test_rows_without_a_key_do_not_meet_in_one_partition(spark):
     assert sum(sizes) == 4000 and max(sizes) < 1.3 * 4000 / len(sizes) and len(sizes) > 1
 
 
+def test_the_rental_base_is_not_shuffled_again_for_its_joins(spark, data_root, capsys):
+    build = Build(spark, os.path.join(data_root, "sf0.001"), store=("rental_base", "rental_payments", "rental_issues"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        related = (build.rental_payments, build.rental_issues)
+        joined = build.rental_base.select("rental_id", "end_time")
+        for table in related:
+            joined = joined.join(table.select("rental_id", table.columns[-1]), "rental_id", "left")
+        joined.explain()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(rental_id") == len(related) and "Bucketed: true" in plan
+
+
 @pytest.mark.parametrize("sent", ["1.10", "1e2", "-0.50", "1E-7", "12", "true"])
 def test_numbers_in_text_fields_keep_their_spelling(spark, sent):
     from fleetlens.plans.staging import ENTITIES, stage
