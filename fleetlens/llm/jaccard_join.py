@@ -3,14 +3,17 @@
 Jaccard distance is a metric, so distances to a few pivot documents bound all
 others. Pivots alone cannot divide a whole corpus, though: unrelated texts
 share no shingle, lie at distance 1 from every pivot, and would all be copied
-to every region. Min-hash buckets therefore form the outer regions, and inside
-each region, where distances differ, pivots and the triangle inequality decide
-exactly which documents link.
+to every region. Min-hash buckets therefore form the outer regions. Large ones are
+divided around pivots: each pivot's cell takes the documents that link with it and
+those that the triangle inequality leaves within reach, and the rest divides by the
+shingles that few of the pivots have. Regions that are small enough are compared
+exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,14 @@ PERCENT = 80
 # Forty buckets of five min-hashes each: two documents at the threshold meet in
 # none of them with a probability of 1 in 10 million, similar ones still less.
 BANDS, ROWS = 40, 5
-# Documents that one task compares; larger regions are divided.
+# Documents that one task compares; larger regions are divided around pivots.
 REGION_DOCS = 1000
+PIVOTS = 16
+# The largest distance of a link, with room for rounding.
+REACH = 1 - PERCENT / 100 + 1e-9
+# A new region larger than this part of the one it comes from isn't divided again.
+LEAST_SHRINKAGE = 0.8
+LINKS = "a long, b long"
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -120,49 +129,139 @@ def _join_region(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([nodes[i] for i, _ in links], pa.int64()), "b": pa.array([nodes[j] for _, j in links], pa.int64())})
 
 
-def _compare_with_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        linked, last, pivot = [], None, None
-        for text, other in zip(batch.column("text").to_pylist(), batch.column("pivot_text").to_pylist(), strict=True):
-            if last != other:
-                last, pivot = other, shingles(other)
-            found = shingles(text)
-            shared = len(np.intersect1d(found, pivot, assume_unique=True))
-            linked.append(100 * shared >= PERCENT * (len(found) + len(pivot) - shared))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(c) for c in ("node", "region")] + [pa.array(linked, pa.bool_())], ["node", "region", "linked"]
+def _families(sets: list[np.ndarray]) -> np.ndarray:
+    """Number the groups that links form among a few documents."""
+    family = np.arange(len(sets))
+    for a, b in region_links(sets) if len(sets) > 1 else []:
+        family[family == family[b]] = family[a]
+    return family
+
+
+def _meet_pivots(docs: pa.Table, pivots: pa.Table) -> pa.Table:
+    """Compare some documents of a region with all its pivots.
+
+    ``near`` lists the pivots that a document links with, and those at most two
+    link distances away whose links may reach it. A document that links with no
+    pivot gets its ``rare`` shingles: the first fifth of its set, and one more,
+    in an order that puts shingles of many pivots last. Two sets that link share
+    one of these, whatever the order is, as long as it is the same for both.
+    """
+    pivots = pivots.sort_by("pivot")
+    names, tried = pivots.column("pivot").to_pylist(), [shingles(t) for t in pivots.column("text").to_pylist()]
+    family = _families(tried)
+    sets = [shingles(t) for t in docs.column("text").to_pylist()]
+    sizes = np.array([len(s) for s in sets], np.int64)
+    flat = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+    starts, common = np.cumsum(sizes) - sizes, np.zeros(len(flat), np.int64)
+    linked, distance = np.zeros((len(tried), len(sets)), bool), np.ones((len(tried), len(sets)))
+    for row, pivot in enumerate(tried):
+        held = pivot[np.minimum(np.searchsorted(pivot, flat), len(pivot) - 1)] == flat
+        common += held
+        shared = np.add.reduceat(held.astype(np.int64), starts)
+        union = sizes + len(pivot) - shared
+        linked[row], distance[row] = 100 * shared >= PERCENT * union, 1 - shared / union
+    near, rare = [], []
+    for k, found in enumerate(sets):
+        own = linked[:, k]
+        reached = own | ((distance[:, k] <= 2 * REACH) & ~np.isin(family, family[own]))
+        home = np.where(own, distance[:, k], 2).argmin() if own.any() else -1
+        near.append(
+            [{"pivot": names[p], "distance": distance[p, k], "linked": own[p], "home": p == home} for p in np.flatnonzero(reached)]
         )
+        order = np.lexsort((found, common[starts[k] : starts[k] + sizes[k]]))
+        prefix = len(found) + PERCENT * len(found) // -100 + 1
+        rare.append([] if own.any() else found[order[:prefix]].view(np.int64))
+    pivot_type = pa.struct([("pivot", pa.int64()), ("distance", pa.float64()), ("linked", pa.bool_()), ("home", pa.bool_())])
+    return pa.table(
+        {
+            "node": docs.column("node"),
+            "region": docs.column("region"),
+            "near": pa.array(near, pa.list_(pivot_type)),
+            "rare": pa.array(rare, pa.list_(pa.int64())),
+        }
+    )
 
 
-def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Exact links within the regions given by ``members`` (node, region)."""
-    counted = members.join(members.groupBy("region").count(), "region")
-    placed = stored(counted, "regions")
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(small_side(placed, 24), "node").dropDuplicates(["node"])
-    small = texts.where(F.col("count") <= REGION_DOCS)
-    links = small.select("node", "region", "text").groupBy("region").applyInArrow(_join_region, "a long, b long")
-    large = placed.where(F.col("count") > REGION_DOCS)
-    if large.isEmpty():
-        return links
-    # The smallest node of a large region links directly to most of its copies.
-    # Only what it doesn't reach is compared with all others, block by block.
-    big = stored(texts.where(F.col("count") > REGION_DOCS), "large-regions")
-    pivots = big.groupBy("region").agg(F.min_by("text", "node").alias("pivot_text"), F.min("node").alias("pivot"))
-    judged = big.join(pivots.drop("pivot"), "region").select("node", "region", "text", "pivot_text")
-    judged = stored(judged.mapInArrow(_compare_with_pivot, "node long, region long, linked boolean"), "pivot-links")
-    stars = judged.where("linked").join(pivots.drop("pivot_text"), "region").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    half = REGION_DOCS // 2
-    apart = judged.where("not linked").groupBy("region").agg(F.ceil(F.count("*") / half).alias("apart_blocks"))
-    both = big.join(judged.select("node", "linked"), "node").join(apart, "region")
-    block = lambda n: F.pmod(F.xxhash64("node"), n)
-    all_blocks = F.ceil(F.col("count") / half)
-    every = F.explode(F.sequence(F.lit(0), F.col("apart_blocks") - 1))
-    as_all = both.select("node", "region", "text", every.alias("i"), block(all_blocks).alias("j"))
-    each = F.explode(F.sequence(F.lit(0), all_blocks - 1))
-    as_apart = both.where("not linked").select("node", "region", "text", block(F.col("apart_blocks")).alias("i"), each.alias("j"))
-    pairs = as_all.unionByName(as_apart).dropDuplicates(["region", "i", "j", "node"])
-    crossed = pairs.groupBy("region", "i", "j").applyInArrow(_join_region, "a long, b long")
-    return links.unionByName(stars).unionByName(crossed)
+def _blocks(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Deal two sides of each region to blocks in which all pairs between them meet.
+
+    Both have ``node`` and ``region``. Regions without a second side are left out.
+    """
+    half = max(1, REGION_DOCS // 2)
+    parts = lambda rows, name: rows.groupBy("region").agg(F.ceil(F.count("*") / half).alias(name))
+    sizes = parts(first, "rows").join(parts(second, "columns"), "region")
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    across = first.join(sizes, "region").select("node", "region", own("rows").alias("i"), every("columns").alias("j"))
+    down = second.join(sizes, "region").select("node", "region", every("rows").alias("i"), own("columns").alias("j"))
+    return across.unionByName(down)
+
+
+def _divide(large: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Divide regions (node, region, count) around pivots.
+
+    A document that links with a pivot belongs to the cell of the nearest one.
+    By the triangle inequality, its other partners lie within the cell's radius
+    and one link distance of that pivot, so those documents visit the cell. All
+    others form new regions by the rare shingles they share. Returns links with
+    pivots, blocks of cells with visitors, and the new regions (node, region,
+    parent: the size of the region they come from).
+    """
+    chunks = F.ceil(F.col("count") / REGION_DOCS)
+    chosen = F.array_distinct(F.array(*(F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(PIVOTS))))
+    pivots = large.groupBy("region", "count").agg(chosen.alias("pivots")).select("region", "count", F.explode("pivots").alias("node"))
+    pivots = texts.join(pivots, "node").select(
+        "region", F.col("node").alias("pivot"), "text", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("chunk")
+    )
+    pivots = stored(pivots, "pivots")
+    docs = texts.join(large, "node").select("node", "region", "text", F.pmod(F.xxhash64("node"), chunks).alias("chunk"))
+    met = docs.groupBy("region", "chunk").cogroup(pivots.groupBy("region", "chunk")).applyInArrow(
+        _meet_pivots,
+        "node long, region long, near array<struct<pivot: long, distance: double, linked: boolean, home: boolean>>, rare array<long>",
+    )
+    met = stored(met, "pivot-distances")
+    near = met.select("node", F.explode("near").alias("at")).select("node", "at.*")
+    stars = near.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    cells = near.where("home").select("node", F.col("pivot").alias("region"), "distance")
+    radius = cells.groupBy("region").agg(F.max("distance").alias("radius"))
+    visits = near.where("not linked").withColumnRenamed("pivot", "region").join(radius, "region")
+    visitors = visits.where(F.col("distance") <= F.col("radius") + REACH).select("node", "region")
+    keys = met.select("node", F.explode("rare").alias("shingle"), "region").select("node", F.xxhash64("region", "shingle").alias("key"))
+    parents = large.select("node", F.col("count").alias("parent"))
+    chains = _chains(keys).withColumnRenamed("component", "region").join(parents, "node")
+    return stars, _blocks(cells.drop("distance"), visitors), chains
+
+
+def _chains(met: DataFrame) -> DataFrame:
+    """Components of nodes that share a ``key``, directly or through others."""
+    shared = met.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
+    return connected_components(met.join(shared, "key").select(F.col("node").alias("a"), "b"))
+
+
+def _links(docs: DataFrame, regions: DataFrame) -> DataFrame:
+    """Exact links within the given regions (node, region).
+
+    Small regions are compared as a whole, large ones divided again and again.
+    A region that hardly shrinks holds documents that are all nearly similar
+    enough; its pairs are compared block by block.
+    """
+    texts = docs.select(F.col("doc_id").alias("node"), "text")
+    members, found = regions.withColumn("parent", F.lit(None).cast("long")), []
+    while True:
+        placed = stored(members.join(members.groupBy("region").count(), "region"), "regions")
+        small = texts.join(small_side(placed.where(F.col("count") <= REGION_DOCS), 32), "node").dropDuplicates(["node"])
+        found.append(small.select("node", "region", "text").groupBy("region").applyInArrow(_join_region, LINKS))
+        large = placed.where(F.col("count") > REGION_DOCS)
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        if len(found) == 1:
+            texts = stored(texts.join(large.select("node"), "node").dropDuplicates(["node"]), "large-regions")
+        shrinks = F.coalesce(F.col("count") <= LEAST_SHRINKAGE * F.col("parent"), F.lit(True))
+        stuck = large.where(~shrinks).select("node", "region")
+        stars, blocks, members = _divide(large.where(shrinks).drop("parent"), texts)
+        blocks = blocks.unionByName(_blocks(stuck, stuck).where("i <= j"))
+        crossed = texts.join(blocks, "node").groupBy("region", "i", "j").applyInArrow(_join_region, LINKS)
+        found += [stars, crossed]
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -183,10 +282,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     first = known.groupBy("set_hash").agg(F.min(F.struct("doc_id", "keys")).alias("first"))
     first = first.select("set_hash", F.col("first.doc_id").alias("node"), F.col("first.keys").alias("keys"))
     met = first.select("node", F.explode("keys").alias("key"))
-    shared = met.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    regions = connected_components(met.join(shared, "key").select(F.col("node").alias("a"), "b"))
-    members = regions.withColumnRenamed("component", "region")
-    groups = connected_components(_links(ids, members))
+    groups = connected_components(_links(ids, _chains(met).withColumnRenamed("component", "region")))
     named = stored(first.select("set_hash", "node").join(groups, "node", "left"), "shingle-groups")
     found = signed.select("doc_id", "n_shingles", "set_hash").join(named, "set_hash", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))

@@ -108,11 +108,44 @@ def _near_groups(texts):
     return {k: (len(sets[k]), root[k]) for k in texts}
 
 
-@pytest.mark.parametrize("region", [1000, 2])
-def test_near_duplicates_match_brute_force(docs, texts, monkeypatch, region):
+def _found_groups(docs):
+    return {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.near_duplicate_groups(docs).collect()}
+
+
+@pytest.mark.parametrize(("region", "pivots"), [(1000, 16), (2, 1)])
+def test_near_duplicates_match_brute_force(docs, texts, monkeypatch, region, pivots):
     monkeypatch.setattr(jaccard_join, "REGION_DOCS", region)
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.near_duplicate_groups(docs).collect()}
-    assert got == _near_groups(texts)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", pivots)
+    assert _found_groups(docs) == _near_groups(texts)
+
+
+@pytest.mark.parametrize("pivots", [2, 16])
+def test_families_of_edited_copies_match_brute_force_when_divided(spark, monkeypatch, pivots):
+    # Made-up texts: copies with one to eight changed words, so that many pairs lie near the limit.
+    monkeypatch.setattr(jaccard_join, "REGION_DOCS", 12)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", pivots)
+    draw, texts = random.Random(3), {}
+    for k in range(160):
+        words = _words(k % 3, 150)
+        for _ in range(draw.randint(1, 8)):
+            words[draw.randrange(150)] = f"new{draw.randrange(40)}"
+        texts[k] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    want = _near_groups(texts)
+    assert 3 < len({c for _, c in want.values()}) < 150 and _found_groups(docs) == want
+
+
+def test_pages_that_share_half_of_their_words_form_no_large_region(spark, monkeypatch):
+    # Made-up pages of one site; every hundredth has an edited copy.
+    compared = []
+    frame, links = _words(1, 150), jaccard_join._blocks
+    monkeypatch.setattr(jaccard_join, "_blocks", lambda a, b: compared.append(a.join(b, "region").count()) or links(a, b))
+    texts = {k: " ".join(frame + _words(1000 + k, 150)) for k in range(3000)}
+    texts |= {3000 + k: texts[100 * k] + " more" for k in range(30)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    got = _found_groups(docs)
+    assert {k: c for k, (_, c) in got.items() if k != c} == {3000 + k: 100 * k for k in range(30)}
+    assert compared and sum(compared) < 3000
 
 
 @pytest.mark.parametrize("passages", [1000, 1])
