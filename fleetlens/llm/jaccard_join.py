@@ -36,7 +36,6 @@ PIVOTS = 16
 REACH = 1 - PERCENT / 100 + 1e-9
 # A new region larger than this part of the one it comes from isn't divided again.
 LEAST_SHRINKAGE = 0.8
-LINKS = "a long, b long"
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -242,26 +241,33 @@ def _links(docs: DataFrame, regions: DataFrame) -> DataFrame:
     """Exact links within the given regions (node, region).
 
     Small regions are compared as a whole, large ones divided again and again.
-    A region that hardly shrinks holds documents that are all nearly similar
-    enough; its pairs are compared block by block.
+    Two kinds are compared block by block instead: those of so few blocks that a
+    division would cost more, and those that hardly shrink, because their documents
+    are all nearly similar enough.
     """
-    texts = docs.select(F.col("doc_id").alias("node"), "text")
-    members, found = regions.withColumn("parent", F.lit(None).cast("long")), []
+    every_text = docs.select(F.col("doc_id").alias("node"), "text")
+    members, texts, stars, tasks = regions.withColumn("parent", F.lit(None).cast("long")), None, [], []
     while True:
         placed = stored(members.join(members.groupBy("region").count(), "region"), "regions")
-        small = texts.join(small_side(placed.where(F.col("count") <= REGION_DOCS), 32), "node").dropDuplicates(["node"])
-        found.append(small.select("node", "region", "text").groupBy("region").applyInArrow(_join_region, LINKS))
-        large = placed.where(F.col("count") > REGION_DOCS)
-        if large.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        if len(found) == 1:
-            texts = stored(texts.join(large.select("node"), "node").dropDuplicates(["node"]), "large-regions")
+        # Regions of different steps may have the same number, so the step is part of the key.
+        step, corner = F.lit(len(stars)).alias("step"), [F.lit(0).cast("long").alias(c) for c in "ij"]
+        tasks.append(placed.where(F.col("count") <= REGION_DOCS).select("node", "region", *corner, step))
         shrinks = F.coalesce(F.col("count") <= LEAST_SHRINKAGE * F.col("parent"), F.lit(True))
-        stuck = large.where(~shrinks).select("node", "region")
-        stars, blocks, members = _divide(large.where(shrinks).drop("parent"), texts)
-        blocks = blocks.unionByName(_blocks(stuck, stuck).where("i <= j"))
-        crossed = texts.join(blocks, "node").groupBy("region", "i", "j").applyInArrow(_join_region, LINKS)
-        found += [stars, crossed]
+        divisible = (F.col("count") > 2 * REGION_DOCS) & shrinks
+        stuck = placed.where((F.col("count") > REGION_DOCS) & ~divisible).select("node", "region")
+        tasks.append(_blocks(stuck, stuck).where("i <= j").withColumn("step", F.lit(-2 * len(stars) - 1)))
+        large = placed.where(divisible).drop("parent")
+        if large.isEmpty():
+            break
+        if texts is None:
+            texts = stored(every_text.join(large.select("node"), "node").dropDuplicates(["node"]), "large-regions")
+        linked, cells, members = _divide(large, texts)
+        stars.append(linked)
+        tasks.append(cells.withColumn("step", F.lit(-2 * len(stars))))
+    met = small_side(stored(reduce(DataFrame.unionByName, tasks), "comparisons"), 40)
+    keys = ["region", "i", "j", "step"]
+    rows = every_text.join(met, "node").dropDuplicates(["node", *keys])
+    return reduce(DataFrame.unionByName, stars, rows.groupBy(*keys).applyInArrow(_join_region, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
