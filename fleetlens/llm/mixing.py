@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm.common import read_table, running_total, small_side, stored
 
 BLOCK_CHARS = 100_000
+# One task schedules all blocks. A corpus of more than this many gets longer ones.
+MOST_BLOCKS = 1_000_000
 # Weights become whole numbers of this sum, so that slots are computed exactly.
 WHOLE = 1 << 60
 # A smaller share than this counts as none.
@@ -86,6 +88,8 @@ def _schedule_rows(
     """The ``kept`` columns of each row as ``row``, with its queue, block, release, deadline and slot."""
     size = F.coalesce(F.char_length("text"), F.lit(0)).cast("long") + 1
     sizes = stored(docs.groupBy("source").agg(F.sum(size).alias("chars"), F.count("*").alias("n")), "source-sizes")
+    total = sizes.agg(F.sum("chars").alias("chars"), F.sum("n").alias("n")).first()
+    block_chars = max(block_chars, -(-(total["chars"] or 0) // MOST_BLOCKS))
     blocks = sizes.select("source", "chars").coalesce(1).sortWithinPartitions(F.desc("chars"), "source").mapInArrow(
         _scheduler(weights, exponent, block_chars),
         f"wanted {docs.schema['source'].dataType.simpleString()}, queue int, block long, release long, deadline long, slot long",
@@ -97,7 +101,7 @@ def _schedule_rows(
     rows = rows.join(queues, F.col("row.source").eqNullSafe(F.col("wanted"))).select(
         "row", "size", "queue", F.col("row.doc_id").alias("id")
     )
-    placed = running_total(rows, "queue", ["id", "size"], "size", "chars_before", sizes.agg(F.sum("n")).first()[0] or 0)
+    placed = running_total(rows, "queue", ["id", "size"], "size", "chars_before", total["n"] or 0)
     placed = placed.withColumn("block", F.floor(F.col("chars_before") / block_chars))
     return placed.join(small_side(blocks.drop("wanted"), 36), ["queue", "block"]).select(
         "row", "queue", "block", "release", "deadline", "slot", "chars_before"
@@ -114,7 +118,9 @@ def schedule_sources(
 
     A source's documents, in the order of a hash of their ids, are cut into
     blocks of ``block_chars`` characters; a document belongs to the block in
-    which it begins. ``weights`` gives target weights by source. Without it, a
+    which it begins. A corpus that would have over ``MOST_BLOCKS`` blocks is cut
+    into longer ones, so that their number exceeds it by at most one per source.
+    ``weights`` gives target weights by source. Without it, a
     source weighs its size to the power ``exponent``, which brings small
     sources forward. Sources that ``weights`` leaves out follow after all others,
     mixed by size.

@@ -242,6 +242,15 @@ def test_weights_hold_for_any_number_of_sources(spark):
     assert placed.where("source = 's2100' and slot < 101").count() == 50 and placed.count() == 2150
 
 
+def test_blocks_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_BLOCKS", 20)
+    docs = spark.createDataFrame([(k, "x" * 9, "ab"[k % 3 == 0]) for k in range(600)], "doc_id long, text string, source string")
+    placed = mixing.schedule_sources(docs, {"a": 1.0, "b": 1.0}, block_chars=10).collect()
+    assert len(placed) == 600 and len({(r["queue"], r["block"]) for r in placed}) <= 22
+    slots = {r["slot"]: r["source"] for r in placed}
+    assert all({slots[k], slots[k + 1]} == {"a", "b"} for k in range(0, 12, 2))
+
+
 def test_mixing_keeps_every_row_and_column(docs, texts):
     mixed = mixing.mix_sources(docs)
     assert mixed.columns == docs.columns and sorted(r["doc_id"] for r in mixed.collect()) == sorted(texts)
