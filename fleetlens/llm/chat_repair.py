@@ -26,6 +26,8 @@ MERGE, RELABEL, GUESS, INSERT = 2, 3, 1, 4
 NEVER = 1 << 40
 # Turns that one step of a long conversation covers at most.
 BLOCK_TURNS = 1000
+# Equal turns have equal keys, so their order does not matter.
+ORDER = ("conv_id", "turn", "role", "turn_key")
 
 
 def _moves() -> dict[str | None, list[tuple[int, int, int, str, str | None]]]:
@@ -120,20 +122,19 @@ def _choose_borders(blocks: pa.Table) -> pa.Table:
     )
 
 
-def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The repair of each turn, and what is rendered before its text."""
     open_turn, close_turn = "<|im_start|>{}\n", "<|im_end|>\n"
     ready: list[dict] = []
-    schema = pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("action", pa.string()), ("inserted", pa.string()), ("new_role", pa.string()), ("rendered", pa.string())])
+    schema = pa.schema([("turn_key", pa.binary()), ("action", pa.string()), ("inserted", pa.string()), ("new_role", pa.string()), ("opening", pa.string())])
     for _, rows in _blocks(batches):
         path = repair([r["known"] for r in rows], rows[0]["entry"] or 0, rows[0]["leave"])
         for row, (a, b, action, inserted) in zip(rows, path, strict=True):
-            text = row["text"] or ""
-            if action == "merge":
-                text = "\n" + text
-            else:
+            opening = "\n"
+            if action != "merge":
                 empty = open_turn.format(inserted) + close_turn if inserted else ""
-                text = (close_turn if a else "") + empty + open_turn.format(STATES[b]) + text
-            ready.append({"conv_id": row["conv_id"], "turn": row["turn"], "role": row["role"], "action": action, "inserted": inserted, "new_role": STATES[b], "rendered": text})
+                opening = (close_turn if a else "") + empty + open_turn.format(STATES[b])
+            ready.append({"turn_key": row["turn_key"], "action": action, "inserted": inserted, "new_role": STATES[b], "opening": opening})
         if len(ready) >= 5000:
             yield pa.RecordBatch.from_pylist(ready, schema)
             ready = []
@@ -142,16 +143,15 @@ def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def divide_conversations(rows: DataFrame, block_turns: int) -> DataFrame:
-    """Add a ``block`` to distinct turns; none has over ``block_turns`` of a conversation.
+    """Add a ``block`` to turns; none has over ``block_turns`` of a conversation.
 
     Conversations of more turns are sorted as a whole over many tasks, and the
     blocks are counted off in that order, so neither missing nor repeated turn
     numbers matter. All other conversations are block -1.
     """
-    order = ["conv_id", "turn", "role", "text"]
     long_ones = rows.groupBy("conv_id").count().where(F.col("count") > block_turns).select(F.col("conv_id").alias("long_id"))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    ranked = rows.join(long_ones, is_long, "left_semi").repartitionByRange(*order).sortWithinPartitions(*order)
+    ranked = rows.join(long_ones, is_long, "left_semi").repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
     # The id grows by one from row to row, and by more between tasks.
     ranked = ranked.withColumn("block", F.floor(F.monotonically_increasing_id() / block_turns))
     whole = rows.join(long_ones, is_long, "left_anti").withColumn("block", F.lit(-1).cast("long"))
@@ -166,27 +166,36 @@ def repair_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> Da
     ``new_role`` and ``rendered``. A conversation's rendered pieces, joined in
     order and closed with the end mark, are its training text.
 
-    Turns are ordered by number, then role and text; those without a number come
-    first. Exact repeats of a turn count once. Roles are matched without regard
-    to case and outer spaces; null and unknown ones take any role cheaply. A
-    null text is empty. Turns without a conversation form one conversation.
-
-    Long conversations are repaired in blocks of at most ``block_turns`` turns:
-    each block yields its cost between any two states, those few numbers decide
-    where the best repair crosses the borders, and then every block is repaired
-    by itself.
+    Turns are ordered by number, then role and a digest of the turn; those
+    without a number come first. Exact repeats of a numbered turn count once;
+    turns without a number are all kept, since equal replies may be real. Roles
+    are matched without regard to case and outer spaces; null and unknown ones
+    take any role cheaply. A null text is empty. Turns without a conversation
+    form one conversation. An empty table gives an empty result.
+
+    Only roles and digests are sorted and repaired; each text is shuffled once,
+    to meet its repair. Long conversations are repaired in blocks of at most
+    ``block_turns`` turns: each block yields its cost between any two states,
+    those few numbers decide where the best repair crosses the borders, and then
+    every block is repaired by itself.
     """
+    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text")
+    rows = rows.withColumn("turn_key", F.unhex(F.md5(F.to_json(F.struct("conv_id", "turn", "role", "text")).cast("binary"))))
     role = F.lower(F.trim("role"))
-    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text").distinct()
-    rows = divide_conversations(rows, block_turns).withColumn("known", F.when(role.isin(*ROLES), role))
-    order = ["conv_id", "block", "turn", "role", "text"]
-    divided = rows.where("block >= 0")
+    keys = rows.select("conv_id", "turn", "role", "turn_key", F.when(role.isin(*ROLES), role).alias("known"))
+    keys = keys.where("turn is not null").distinct().unionByName(keys.where("turn is null"))
+    keys = divide_conversations(keys, block_turns)
+    order = ["conv_id", "block", *ORDER[1:]]
+    divided = keys.where("block >= 0")
     costs = divided.repartition("conv_id", "block").sortWithinPartitions(*order).mapInArrow(_measure, "conv_id long, block long, costs array<long>")
     borders = costs.groupBy("conv_id").applyInArrow(_choose_borders, "of long, at long, entry int, leave int")
-    placed = rows.join(borders, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")), "left").drop("of", "at")
-    return placed.repartition("conv_id", "block").sortWithinPartitions(*order).mapInArrow(
-        _render, "conv_id long, turn long, role string, action string, inserted string, new_role string, rendered string"
+    placed = keys.join(borders, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")), "left").drop("of", "at")
+    repairs = placed.repartition("conv_id", "block").sortWithinPartitions(*order).mapInArrow(
+        _plan, "turn_key binary, action string, inserted string, new_role string, opening string"
     )
+    texts = rows.groupBy("turn_key").agg(F.first(F.struct("conv_id", "turn", "role", "text")).alias("own"))
+    rendered = F.concat("opening", F.coalesce("own.text", F.lit(""))).alias("rendered")
+    return repairs.join(texts, "turn_key").select("own.conv_id", "own.turn", "own.role", "action", "inserted", "new_role", rendered)
 
 
 def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import os
 import random
 import zlib
 from collections import Counter
-from itertools import islice
+from itertools import chain, islice, product
 from pathlib import Path
 
 import numpy as np
@@ -321,15 +321,48 @@ def test_roles_are_repaired_at_least_cost_and_alike_in_blocks(spark):
                     last = role
 
 
+def _least_cost(roles):
+    """Try every new role, merge and insertion for each turn."""
+    best = None
+    for chosen in product(chat_repair.ROLES, repeat=len(roles)):
+        for merged in product((False, True), repeat=len(roles)):
+            cost, last = 0, "start"
+            for own, role, merge in zip(roles, chosen, merged, strict=True):
+                cost += 0 if own == role else chat_repair.GUESS if own is None else chat_repair.RELABEL
+                if merge:
+                    cost += chat_repair.MERGE if role == last else 1000
+                elif role not in chat_repair.LEGAL[last]:
+                    between = any(role in chat_repair.LEGAL[x] for x in chat_repair.LEGAL[last])
+                    cost += chat_repair.INSERT if between else 1000
+                last = role
+            best = cost if best is None else min(best, cost)
+    return best
+
+
+def test_no_repair_of_a_short_conversation_costs_less():
+    for roles in chain.from_iterable(product((*chat_repair.ROLES, None), repeat=n) for n in (1, 2, 3, 4)):
+        assert min(chat_repair.block_costs(list(roles))[0]) == _least_cost(roles), roles
+
+
+def test_equal_turns_without_a_number_are_all_rendered(spark):
+    # Made-up turns: the numbered one is repeated by a replay.
+    rows = [(1, None, "user", "yes"), (1, None, "user", "yes"), (1, 3, "assistant", None), (1, 3, "assistant", None)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    for block_turns in (1000, 1):
+        got = chat_repair.repair_conversations(turns, block_turns).collect()
+        assert sorted(r["turn"] or 0 for r in got) == [0, 0, 3]
+        assert sum(r["rendered"].endswith("yes") for r in got) == 2
+
+
 def test_no_block_of_a_conversation_has_more_rows_than_allowed(spark):
     # Made-up turns: none has a conversation, and few have different numbers.
     rows = [(None, k % 3 or None, ("user", "assistant")[k % 2], f"t{k}") for k in range(500)] + [(1, 0, "user", "a")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    blocks = chat_repair.divide_conversations(turns, 20)
-    sizes = blocks.groupBy("conv_id", "block").agg(F.count("*").alias("n"), F.min(F.struct("turn", "role", "text")).alias("a"), F.max(F.struct("turn", "role", "text")).alias("z"))
+    blocks = chat_repair.divide_conversations(turns.withColumnRenamed("text", "turn_key"), 20)
+    sizes = blocks.groupBy("conv_id", "block").agg(F.count("*").alias("n"), F.min(F.struct("turn", "role", "turn_key")).alias("a"), F.max(F.struct("turn", "role", "turn_key")).alias("z"))
     found = sizes.where("conv_id is null").orderBy("block").collect()
     assert sum(r["n"] for r in found) == 500 and max(r["n"] for r in found) <= 20
-    key = lambda x: (x["turn"] or 0, x["role"], x["text"])
+    key = lambda x: (x["turn"] or 0, x["role"], x["turn_key"])
     assert all(key(a["z"]) < key(b["a"]) for a, b in zip(found, found[1:], strict=False))
     assert chat_repair.repair_conversations(turns, 20).count() == 501
 
