@@ -183,6 +183,8 @@ def repair_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> Da
     rows = rows.withColumn("turn_key", F.unhex(F.md5(F.to_json(F.struct("conv_id", "turn", "role", "text")).cast("binary"))))
     role = F.lower(F.trim("role"))
     keys = rows.select("conv_id", "turn", "role", "turn_key", F.when(role.isin(*ROLES), role).alias("known"))
+    # Several steps start from the keys, and none of them should read the texts again.
+    keys = stored(keys, "turn-keys")
     keys = keys.where("turn is not null").distinct().unionByName(keys.where("turn is null"))
     keys = divide_conversations(keys, block_turns)
     order = ["conv_id", "block", *ORDER[1:]]
