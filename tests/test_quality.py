@@ -64,3 +64,17 @@ def test_declared_checks_cover_every_rule():
     assert kinds == {
         Q.NOT_NULL: 246, Q.UNIQUE: 34, Q.ACCEPTED_VALUES: 26, Q.REFERENCES: 59, Q.UNIQUE_TOGETHER: 14, Q.EXPRESSION: 66,
     }
+
+
+def test_audit_needs_no_more_jobs_for_more_tables(spark):
+    df = _table(spark)
+    kinds = ((Q.NOT_NULL, ()), (Q.UNIQUE, ()), (Q.REFERENCES, ("t0", "id")))
+    jobs = []
+    for size in (2, 12):
+        tables = {f"t{i}": df for i in range(size)}
+        spark.sparkContext.setJobGroup(f"audit of {size}", "")
+        report = Q.audit(spark, tables, [Q.Check(name, kind, "id", values) for name in tables for kind, values in kinds])
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"audit of {size}")))
+        assert {(r.check_kind, r.violations) for r in report.collect()} == {(Q.NOT_NULL, 2), (Q.UNIQUE, 1), (Q.REFERENCES, 0)}
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
