@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,18 @@ from fleetlens import jobs
 from fleetlens.config import RunConfig
 from fleetlens.functions.columns import parse_document, round_half_away, to_bigint, to_date_strict, to_double
 from fleetlens.plans.build import Build
-from fleetlens.plans.facts import promotion_daily_metrics, rental_totals, user_daily_metrics, vehicle_daily_metrics
+from fleetlens.plans.facts import (
+    ISSUE_RESULTS,
+    PAYMENT_RESULTS,
+    RATING_RESULTS,
+    USER_ATTRIBUTES,
+    VEHICLE_ATTRIBUTES,
+    promotion_daily_metrics,
+    rental_totals,
+    rentals_fact,
+    user_daily_metrics,
+    vehicle_daily_metrics,
+)
 from fleetlens.plans.intermediate import rate_gaps
 
 DAY = dt.date(2025, 3, 1)
@@ -162,6 +174,33 @@ def test_daily_sums_count_every_combination_of_versions(spark):
     assert (vehicle["rentals_count"], vehicle["gross_revenue"], vehicle["ticket_count"]) == (1, 720.0, 48)
 
 
+def test_fact_combines_versions_only_after_the_last_join(spark):
+    """Two versions of a rental, two payments, three issues, four user versions; other rows lack keys."""
+
+    def table(rows, schema, others):
+        df = spark.createDataFrame(rows, schema)
+        return df.withColumns({c: F.lit(None).cast("string") for c in others if c not in df.columns})
+
+    trip = ("promo_id", "start_city_id", "end_city_id", "rental_status", "package_name", "start_city", "end_city", "is_inter_city_travel",
+            "start_time", "end_time", "rental_duration_min", "rental_duration_hour", "distance_km", "created_date", "updated_at", "currency")
+    base = table(
+        [("r1", "u1", "v1", 8.0), ("r1", "u1", "v1", 9.0), ("r2", None, None, 1.0), (None, None, "v1", 1.0)],
+        "rental_id string, user_id string, vehicle_id string, rental_cost double", trip,
+    )
+    vehicles = table([("v1",), (None,)], "vehicle_id string", VEHICLE_ATTRIBUTES)
+    users = table([("u1", city) for city in ("Bonn", "Bonn", "Bonn", "Kiel")] + [(None, "Ulm")], "user_id string, city_name string", USER_ATTRIBUTES)
+    payments = table([("r1", 10.0), ("r1", 20.0), (None, 30.0)], "rental_id string, paid_amount double", PAYMENT_RESULTS)
+    ratings = table([], "rental_id string", RATING_RESULTS)
+    issues = table([("r1",)] * 3, "rental_id string", ISSUE_RESULTS)
+    fx = spark.createDataFrame([], "date date, from_currency string, rate double")
+    fact = rentals_fact(base, vehicles, payments, ratings, issues, users, fx)
+    rows = Counter((r["rental_id"], r["user_city"], r["paid_amount_eur"]) for r in fact.collect())
+    # Two rental versions x three issues x three user versions in Bonn or one in Kiel.
+    assert rows == {("r1", "Bonn", 10.0): 18, ("r1", "Bonn", 20.0): 18, ("r1", "Kiel", 10.0): 6, ("r1", "Kiel", 20.0): 6, ("r2", None, None): 1, (None, None, None): 1}
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate inline") == 5 and plan.rindex("Generate inline") < plan.index("Join")
+
+
 def test_totals_agree_with_the_fact_they_add_up(spark, data_root):
     build = Build(spark, os.path.join(data_root, "sf0.001"), store=("rental_base", "rental_payments", "rental_issues"))
     sums = ("gross_revenue_eur", "rental_cost_eur", "distance_km", "ticket_count", "incident_count", "rating_count")
