@@ -7,8 +7,11 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from fleetlens.config import RunConfig
 from fleetlens.plans.build import Build
+from fleetlens.plans.facts import ISSUE_RESULTS, PAYMENT_RESULTS, RATING_RESULTS, USER_ATTRIBUTES, VEHICLE_ATTRIBUTES, rentals_fact
 
 CONFIG = RunConfig()
 
@@ -40,3 +43,27 @@ def test_same_result_with_few_or_many_shuffle_partitions(spark, data_root, name)
     assert len(few) == len(many)
     for a, b in zip(few, many):
         assert all(_same(x, y) for x, y in zip(a, b)), (a, b)
+
+
+def test_the_facts_combinations_are_written_out_in_several_tasks(spark):
+    """Also where all rows are in one partition before that, as after a merge of small ones."""
+    trip = (
+        "user_id", "vehicle_id", "promo_id", "start_city_id", "end_city_id", "rental_status", "package_name", "start_city", "end_city",
+        "is_inter_city_travel", "start_time", "end_time", "rental_duration_min", "rental_duration_hour", "distance_km", "created_date",
+        "updated_at", "currency",
+    )
+    rentals = spark.range(200).coalesce(1).select(F.col("id").cast("string").alias("rental_id"), F.lit(1.0).alias("rental_cost"))
+    base = rentals.withColumns({c: F.lit(None).cast("string") for c in trip})
+    none = {
+        key: [spark.createDataFrame([], ", ".join(f"{c} string" for c in {key: key} | columns)) for columns in related]
+        for key, related in {
+            "vehicle_id": (VEHICLE_ATTRIBUTES,),
+            "user_id": (USER_ATTRIBUTES,),
+            "rental_id": (PAYMENT_RESULTS, RATING_RESULTS, ISSUE_RESULTS),
+        }.items()
+    }
+    rates = spark.createDataFrame([], "date date, from_currency string, rate double")
+    fact = rentals_fact(base, *none["vehicle_id"], *none["rental_id"], *none["user_id"], rates)
+    tasks = fact.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(row["count"] for row in tasks) == 200
