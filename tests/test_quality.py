@@ -78,3 +78,22 @@ def test_audit_needs_no_more_jobs_for_more_tables(spark):
         assert {(r.check_kind, r.violations) for r in report.collect()} == {(Q.NOT_NULL, 2), (Q.UNIQUE, 1), (Q.REFERENCES, 0)}
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[0] == jobs[1] > 0
+
+
+def test_audit_reads_each_row_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([("a", "b"), ("b", "c"), ("b", None)], 1).map(counted)
+    df = spark.createDataFrame(rows, "id string, other string")
+    checks = [
+        Q.Check("t", Q.NOT_NULL, "other"),
+        Q.Check("t", Q.UNIQUE, "id"),
+        Q.Check("t", Q.REFERENCES, "other", ("t", "id")),
+        Q.Check("t", Q.REFERENCES, "id", ("t", "other")),
+    ]
+    assert [r.violations for r in Q.audit(spark, {"t": df}, checks).collect()] == [1, 1, 1, 1]
+    assert read.value == 3
